@@ -20,13 +20,14 @@ def remove_by_keys(table: DataFrame, keys: DataFrame, key: str, salt_buckets: in
     bucket, so a hot key (one patient holding a tenth of the rows) spreads over many tasks.
     The salt is a deterministic hash, so a recomputed task assigns the same buckets.
     """
+    columns = table.columns
     distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
     if distinct_keys.count() <= BROADCAST_MAX_ROWS:
-        return table.join(F.broadcast(distinct_keys), [key], "left_anti")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in table.columns]), F.lit(salt_buckets)).cast("int")
+        return table.join(F.broadcast(distinct_keys), [key], "left_anti").select(*columns)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(salt_buckets)).cast("int")
     salted_table = table.withColumn("__salt", salt)
     salted_keys = distinct_keys.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_table.join(salted_keys, [key, "__salt"], "left_anti").drop("__salt")
+    return salted_table.join(salted_keys, [key, "__salt"], "left_anti").select(*columns)
 
 
 def remove_where(table: DataFrame, predicate: Column) -> DataFrame:

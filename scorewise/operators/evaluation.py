@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from scorewise.operators.ranking import join_on_keys, rank_within, running_totals
 
 
+# Sums of doubles depend on the order in which partitions are combined, so they can differ in
+# the last bit from run to run. Report columns built from such sums are rounded to this many
+# decimals, which makes a report reproducible whatever the partitioning.
+STABLE_PLACES = 12
+
+
+def stable(x: Column) -> Column:
+    """Round an order-dependent double sum (or a value derived from one) to STABLE_PLACES decimals."""
+    return F.round(x, STABLE_PLACES)
+
+
 def _score_order(score: str, tie_id: str | None) -> list[Column]:
     order = [F.col(score).desc()]
     if tie_id:
@@ -136,9 +147,23 @@ def bin_table(scores: DataFrame, by: Sequence[str], bins: int = 10, class_weight
     kept with zero counts and a NULL mean score. ``predicted_name`` names the predicted columns
     (``predicted`` for decile tables, ``expected`` for percentile tables).
     """
-    binned = score_bins(scores, by, bins, score, tie_id, drop_top_row, "_n")
+    ranked = rank_rows(scores, by, score, tie_id, "rank", "_n")
+    return bin_table_from_ranked(ranked, by, bins, class_weight, score, label, tie_id, drop_top_row,
+                                 predicted_name)
+
+
+def bin_table_from_ranked(ranked: DataFrame, by: Sequence[str], bins: int = 10, class_weight: float = 1.0,
+                          score: str = "score", label: str = "label", tie_id: str = "score_id",
+                          drop_top_row: bool = False, predicted_name: str = "predicted",
+                          rank_col: str = "rank", size_col: str = "_n") -> DataFrame:
+    """:func:`bin_table` over rows already numbered by :func:`rank_rows` (with group sizes).
+
+    Several bin tables (deciles, percentiles) can share one ranked, checkpointed frame, so the
+    range shuffle that numbers the rows happens once.
+    """
+    binned = ranked.withColumn("bin", bin_from_rank(F.col(rank_col), F.col(size_col), bins, drop_top_row))
     per_bin = binned.groupBy(*by, "bin").agg(
-        F.max("_n").alias("_n"),
+        F.max(size_col).alias("_n"),
         F.count(tie_id).alias("counts"),
         F.sum(label).cast("long").alias("observed_count"),
         F.sum(score).alias("_score_sum"),
@@ -156,9 +181,9 @@ def bin_table(scores: DataFrame, by: Sequence[str], bins: int = 10, class_weight
         F.col("bin").cast("int").alias("bin"),
         counts.alias("counts"),
         F.coalesce(F.col("observed_count"), F.lit(0).cast("long")).alias("observed_count"),
-        mean.alias("mean_score"),
-        predicted.alias(f"{predicted_name}_count"),
-        (predicted / nominal * F.lit(100.0) * F.lit(float(class_weight))).alias(f"{predicted_name}_pct"),
+        stable(mean).alias("mean_score"),
+        stable(predicted).alias(f"{predicted_name}_count"),
+        stable(predicted / nominal * F.lit(100.0) * F.lit(float(class_weight))).alias(f"{predicted_name}_pct"),
         (F.coalesce(F.col("observed_count"), F.lit(0)).cast("double") / nominal * F.lit(100.0)).alias("observed_pct"),
     )
 
@@ -174,10 +199,11 @@ def gain_table(percentiles: DataFrame, by: Sequence[str], basis: str = "expected
     whole = Window.partitionBy(*by)
     n_bins = F.max("bin").over(whole)
     cumulative = F.sum(source).over(upto)
+    gain = F.try_divide(cumulative.cast("double"), F.sum(source).over(whole).cast("double"))
     return percentiles.select(
         *by, "bin",
-        cumulative.alias(f"cumulative_{basis}"),
-        F.try_divide(cumulative.cast("double"), F.sum(source).over(whole).cast("double")).alias("gain"),
+        (stable(cumulative) if basis == "expected" else cumulative).alias(f"cumulative_{basis}"),
+        (stable(gain) if basis == "expected" else gain).alias("gain"),
         (F.col("bin").cast("double") / n_bins.cast("double")).alias("bins_percentage"),
     )
 
@@ -185,9 +211,10 @@ def gain_table(percentiles: DataFrame, by: Sequence[str], basis: str = "expected
 def lift_table(percentiles: DataFrame, by: Sequence[str], basis: str = "expected") -> DataFrame:
     """Cumulative lift (gain over population share) per bin, beside the random baseline of 1."""
     gain = gain_table(percentiles, by, basis)
+    lift = F.try_divide(F.col("gain"), F.col("bins_percentage"))
     return gain.select(
         *by, "bin",
-        F.try_divide(F.col("gain"), F.col("bins_percentage")).alias("cumulative_lift"),
+        (stable(lift) if basis == "expected" else lift).alias("cumulative_lift"),
         F.lit(1.0).alias("cumulative_random_lift"),
     )
 

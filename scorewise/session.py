@@ -15,7 +15,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
                   app_name: str = "scorewise") -> SparkSession:
     """Build (or reuse) a local session configured like the cluster jobs expect.
 
-    ``checkpoint_dir`` is only applied when the session has no checkpoint folder yet.
+    ``checkpoint_dir`` is only used when the session has no checkpoint folder yet; on a cluster
+    ``spark.checkpoint.dir`` names a shared folder and wins.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -28,14 +29,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None) and spark.sparkContext.getCheckpointDir() is None:
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
+    if checkpoint_dir and spark.sparkContext.getCheckpointDir() is None and not _configured_dir(spark):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     ensure_checkpoint_dir(spark)
     return spark
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    """``spark.checkpoint.dir`` as the cluster configured it, if at all."""
+    return spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, registering ``spark.checkpoint.dir`` if needed.
 
@@ -45,7 +53,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = _configured_dir(spark)
     if not configured:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach "
@@ -58,7 +66,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs, under ``spark.scorewise.workDir`` or the checkpoint folder."""
     base = spark.conf.get(WORK_DIR_CONF, None)
     if not base:
-        base = spark.conf.get(CHECKPOINT_CONF, None) or ensure_checkpoint_dir(spark)
+        base = ensure_checkpoint_dir(spark)
         base = base.rstrip("/") + "/scorewise-work"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
