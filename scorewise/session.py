@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,7 +48,9 @@ def _configured_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, registering ``spark.checkpoint.dir`` if needed.
 
-    The folder must be shared by the whole cluster; it is never invented here.
+    On a cluster the folder must be named by ``spark.checkpoint.dir`` and be shared by every
+    executor; it is never invented there. A local-mode session without one (a laptop or a
+    test run) gets a fresh scratch folder, since its single machine is the whole cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,9 +58,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = _configured_dir(spark)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach "
-            "(HDFS, S3, ABFS, ...) so ranked tables can be checkpointed reliably")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach "
+                "(HDFS, S3, ABFS, ...) so ranked tables can be checkpointed reliably")
+        configured = tempfile.mkdtemp(prefix="scorewise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
