@@ -233,14 +233,19 @@ def confusion_matrix(scores: DataFrame, by: Sequence[str], threshold: float = 0.
     counted = scores.groupBy(
         *by, F.col(label).alias("actual"), (F.col(score) > F.lit(threshold)).cast("int").alias("predicted")
     ).agg(F.count(F.lit(1)).alias("n"))
-    counted = counted.cache()
+    return complete_confusion(counted, by)
+
+
+def complete_confusion(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fill a table of ``(by, actual, predicted, n)`` counts to every pair of classes seen per group."""
+    counted = counted.groupBy(*by, "actual", "predicted").agg(F.sum("n").alias("n")).cache()
     classes = counted.groupBy(*by).agg(
         F.array_sort(F.array_union(F.collect_set("actual"), F.collect_set("predicted"))).alias("_classes"))
     pairs = (classes.select(*by, "_classes", F.explode("_classes").alias("actual"))
              .select(*by, "actual", F.explode("_classes").alias("predicted")))
     out = join_on_keys(pairs, counted, list(by) + ["actual", "predicted"], "left")
     return out.select(*by, F.col("actual").cast("int"), F.col("predicted").cast("int"),
-                      F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"))
+                      F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
 def confusion_rates(matrix: DataFrame, by: Sequence[str]) -> DataFrame:
