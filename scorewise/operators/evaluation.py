@@ -284,27 +284,43 @@ def confusion_by_threshold(scores: DataFrame, by: Sequence[str], thresholds: Seq
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` (diagonal included), pairwise-complete.
 
-    One aggregation pass computes the co-moments of all pairs; a pair with fewer than two
-    complete rows or a constant column gives NULL. Booleans count as 0/1, decimals as doubles.
+    Co-moments are plain sums of shifted values: each column is first shifted by its overall
+    mean (one cheap pass), which keeps the sums accurate, and then one aggregation pass sums
+    ``n, x, y, xx, yy, xy`` over the rows where both values of a pair are present. Plain sums
+    compile to a tight loop and combine partially on every partition. A pair with fewer than
+    two complete rows or a constant column gives NULL. Booleans count as 0/1, decimals as
+    doubles.
     """
     cols = list(columns)
     values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    means = values.agg(*[F.avg(c).alias(c) for c in cols]).first()       # one row of column means
+    shifted = values.select(*[(F.col(c) - F.lit(means[c] if means[c] is not None else 0.0)).alias(c)
+                              for c in cols])
     aggs = []
     for i, x in enumerate(cols):
         for y in cols[i:]:
-            aggs += [F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy|{x}|{y}"),
-                     F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx|{x}|{y}"),
-                     F.regr_syy(F.col(y), F.col(x)).alias(f"syy|{x}|{y}")]
-    moments = values.agg(*aggs)
+            both = F.col(x).isNotNull() & F.col(y).isNotNull()
+            aggs += [F.count(F.when(both, True)).alias(f"n|{x}|{y}"),
+                     F.sum(F.when(both, F.col(x))).alias(f"x|{x}|{y}"),
+                     F.sum(F.when(both, F.col(x) * F.col(x))).alias(f"xx|{x}|{y}")]
+            if x != y:
+                aggs += [F.sum(F.when(both, F.col(y))).alias(f"y|{x}|{y}"),
+                         F.sum(F.when(both, F.col(y) * F.col(y))).alias(f"yy|{x}|{y}"),
+                         F.sum(F.when(both, F.col(x) * F.col(y))).alias(f"xy|{x}|{y}")]
+    moments = shifted.agg(*aggs)
     cells = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
             a, b = (x, y) if i <= j else (y, x)
-            sxy, sxx, syy = (F.col(f"`{k}|{a}|{b}`") for k in ("sxy", "sxx", "syy"))
-            if i == j:
-                r = F.when(sxx > 0, F.lit(1.0))
+            m = {k: F.col(f"`{k}|{a}|{b}`") for k in (("n", "x", "xx") if a == b else ("n", "x", "xx", "y", "yy", "xy"))}
+            n = m["n"].cast("double")
+            sxx = m["xx"] - m["x"] * m["x"] / n
+            if a == b:
+                r = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
             else:
-                r = F.when((sxx > 0) & (syy > 0),
+                syy = m["yy"] - m["y"] * m["y"] / n
+                sxy = m["xy"] - m["x"] * m["y"] / n
+                r = F.when((n >= 2) & (sxx > 0) & (syy > 0),
                            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
             cells.append(F.struct(F.lit(x).alias("column_x"), F.lit(y).alias("column_y"), r.alias("correlation")))
     return moments.select(F.inline(F.array(*cells)))
