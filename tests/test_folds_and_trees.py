@@ -92,3 +92,30 @@ def test_scoring_and_pruned_scoring(spark, nodes):
     pruned = {r["encounter_id"]: r["leaf_node"] for r in
               score_with_trees(stays, nodes, ["x", "y"], prune_threshold=5.0).collect()}
     assert pruned == {1: 1, 2: 1, 3: 5, 4: 6, 5: None}
+
+
+def test_join_walk_gives_the_same_scores(spark, nodes, monkeypatch):
+    from scorewise.operators import trees
+    stays = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 1.0, None), (4, 2.0, 0.0), (5, None, 0.0)],
+                                  "encounter_id long, x double, y double")
+    compiled = sorted(score_with_trees(stays, nodes, ["x", "y"], prune_threshold=5.0).collect())
+    monkeypatch.setattr(trees, "MAX_COMPILED_NODES", 0)
+    walked = sorted(score_with_trees(stays, nodes, ["x", "y"], prune_threshold=5.0).collect())
+    assert walked == compiled
+
+
+@pytest.mark.parametrize("compiled", [True, False])
+def test_nodes_without_a_usable_split(spark, monkeypatch, compiled):
+    from scorewise.operators import trees
+    if not compiled:
+        monkeypatch.setattr(trees, "MAX_COMPILED_NODES", 0)
+    # made-up tree: node 0 splits on nothing known, node 3 has no threshold
+    odd = spark.createDataFrame([
+        ("u", 0, 1, 2, None, 0.5, [5.0, 5.0]), ("u", 1, -1, -1, None, None, [4.0, 1.0]),
+        ("u", 2, -1, -1, None, None, [1.0, 4.0]),
+        ("v", 0, 1, 2, "x", None, [5.0, 5.0]), ("v", 1, -1, -1, None, None, [4.0, 1.0]),
+        ("v", 2, -1, -1, None, None, [1.0, 4.0]),
+    ], NODE_SCHEMA)
+    stays = spark.createDataFrame([(1, 0.0, 0.0)], "encounter_id long, x double, y double")
+    got = {r["model_name"]: (r["leaf_node"], r["score"]) for r in score_with_trees(stays, odd, ["x", "y"]).collect()}
+    assert got == {"u": (None, None), "v": (2, pytest.approx(0.8))}
