@@ -54,7 +54,7 @@ def roc_table(scores: DataFrame, by: Sequence[str], score: str = "score", label:
     counts, NULL on the lowest score).
     """
     hist = score_histogram(scores, by, score, label)
-    table = running_totals(hist, by, [F.col(score).desc()], ["pos", "neg"], next_cols=["pos", "neg"])
+    table = running_totals(hist, by, score, ["pos", "neg"], descending=True, next_cols=["pos", "neg"])
     return (table.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
             .withColumnRenamed("total_pos", "P").withColumnRenamed("total_neg", "Q"))
 

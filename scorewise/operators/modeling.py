@@ -16,7 +16,8 @@ Model families and their parameters use the names of the tuning grid:
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -160,6 +161,18 @@ def default_params(grid_rows: Sequence[Mapping]) -> dict[str, dict[str, float]]:
 # Fitting and measuring
 # ---------------------------------------------------------------------------------------------
 
+# Independent fits are submitted from this many driver threads at once, so the small jobs of
+# one fit (tree levels, boosting rounds, optimizer steps) overlap with those of the others.
+FIT_THREADS = 4
+
+
+def _in_parallel(tasks: Sequence[Callable[[], object]], threads: int = FIT_THREADS) -> list:
+    """Run independent Spark jobs from several driver threads; results in task order."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
 def fit_and_measure(train: DataFrame, test: DataFrame, families: Mapping[str, Mapping[str, float]],
                     id_col: str = "encounter_id") -> tuple[dict[str, PipelineModel], DataFrame]:
     """Fit one class-balanced model per family on ``train``; return the models and train/test AUC per family.
@@ -169,10 +182,13 @@ def fit_and_measure(train: DataFrame, test: DataFrame, families: Mapping[str, Ma
     """
     n_train = train.count()
     weighted_train = with_balanced_weights(train).cache()
-    models, scored = {}, []
-    for family, params in families.items():
-        model = family_pipeline(family, params, n_rows=n_train, weighted=True).fit(weighted_train)
-        models[family] = model
+    names = list(families)
+    fitted = _in_parallel([
+        (lambda f=f: family_pipeline(f, families[f], n_rows=n_train, weighted=True).fit(weighted_train))
+        for f in names])
+    models, scored = dict(zip(names, fitted)), []
+    for family in names:
+        model = models[family]
         for split, rows in (("train", train), ("test", test)):
             scored.append(score_rows(model, rows, [id_col, "label"])
                           .withColumn("model_family", F.lit(family)).withColumn("split", F.lit(split)))
@@ -190,13 +206,16 @@ def cross_validated_auc(rows: DataFrame, families: Mapping[str, Mapping[str, flo
                         k: int = 4, id_col: str = "encounter_id") -> DataFrame:
     """AUC of each family on each held-out fold, with the family's mean and population std."""
     rows = rows.cache()
+    fold_rows = {fold: with_balanced_weights(rows.filter(F.col(fold_col) != fold)).cache() for fold in range(k)}
+    sizes = {fold: df.count() for fold, df in fold_rows.items()}
+    jobs = [(family, fold) for family in families for fold in range(k)]
+    models = _in_parallel([
+        (lambda fam=fam, fold=fold: family_pipeline(fam, families[fam], n_rows=sizes[fold], weighted=True)
+         .fit(fold_rows[fold])) for fam, fold in jobs])
     scored = []
-    for family, params in families.items():
-        for fold in range(k):
-            train = with_balanced_weights(rows.filter(F.col(fold_col) != fold)).cache()
-            model = family_pipeline(family, params, n_rows=train.count(), weighted=True).fit(train)
-            scored.append(score_rows(model, rows.filter(F.col(fold_col) == fold), [id_col, "label"])
-                          .withColumn("model_family", F.lit(family)).withColumn("fold", F.lit(fold)))
+    for (family, fold), model in zip(jobs, models):
+        scored.append(score_rows(model, rows.filter(F.col(fold_col) == fold), [id_col, "label"])
+                      .withColumn("model_family", F.lit(family)).withColumn("fold", F.lit(fold)))
     stacked = scored[0]
     for s in scored[1:]:
         stacked = stacked.unionByName(s)

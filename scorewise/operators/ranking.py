@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,20 +98,46 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], rank_
     return out.drop(_SEQ, _PART, _FIRST, _START, _TOTAL)
 
 
-def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], value_cols: Sequence[str],
-                   cum_prefix: str = "cum_", total_prefix: str = "total_", next_cols: Sequence[str] = (),
-                   partitions: int | None = None) -> DataFrame:
-    """Add inclusive running sums of ``value_cols`` along ``order`` within each ``by`` group.
+def value_bucket_splits(df: DataFrame, column: str, buckets: int) -> list[float]:
+    """Bucket edges for ``column`` at approximate quantiles: ``-inf``, the cut points, ``+inf``.
 
-    For every value column ``c`` the result gains ``cum_prefix + c`` (sum over the rows up to and
-    including this one) and ``total_prefix + c`` (the group's total). Each column in ``next_cols``
-    gains ``next_<c>``: its value on the following row of the group, NULL on the group's last row.
-    ``order`` must be a total order within a group.
+    The cut points come from one pass over ``df``; at most ``buckets - 1`` distinct values are
+    brought to the driver.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.approxQuantile(column, probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
+    return [float("-inf")] + [c for c in cuts if c == c and abs(c) != float("inf")] + [float("inf")]
+
+
+def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols: Sequence[str],
+                   descending: bool = True, cum_prefix: str = "cum_", total_prefix: str = "total_",
+                   next_cols: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Add inclusive running sums of ``value_cols`` along ``order_col`` within each ``by`` group.
+
+    ``order_col`` must be unique within a group (for example one row per distinct score). For
+    every value column ``c`` the result gains ``cum_prefix + c`` (sum over the rows up to and
+    including this one) and ``total_prefix + c`` (the group's total). Each column in
+    ``next_cols`` gains ``next_<c>``: its value on the following row of the group, NULL on the
+    group's last row.
+
+    Rows are cut into value buckets at approximate quantiles of ``order_col`` and hash
+    partitioned once on (bucket, group), so the per-bucket window reuses that partitioning and
+    needs no second shuffle; a group holding most of the rows still spreads over all buckets.
+    Bucket totals become offsets through a small table joined back after its size is checked.
     """
     by, value_cols, next_cols = list(by), list(value_cols), list(next_cols)
     n_parts = partitions or shuffle_partitions(df.sparkSession)
-    keys = _range_keys(by, order)
-    ranged = df.repartitionByRange(n_parts, *keys).withColumn(_PART, F.spark_partition_id())
+    splits = value_bucket_splits(df, order_col, n_parts)
+    n_buckets = len(splits) - 1
+    source = df if dict(df.dtypes)[order_col] == "double" else df.withColumn(order_col, F.col(order_col).cast("double"))
+    # a JVM binary search places each row, cheap even for thousands of buckets; NaN and NULL
+    # go to one extra bucket after the others
+    bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="__bucket",
+                          handleInvalid="keep").transform(source)
+    asc_bucket = F.col("__bucket").cast("int")
+    bucket = (F.lit(n_buckets - 1) - asc_bucket) if descending else asc_bucket
+    order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
+    ranged = bucketed.withColumn(_PART, bucket).drop("__bucket").repartition(n_parts, _PART, *by)
     local = Window.partitionBy(_PART, *by).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.select(

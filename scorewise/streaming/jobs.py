@@ -58,13 +58,31 @@ def landing_stream(spark: SparkSession, source_dir: str, schema: T.StructType |
     return decimals_as_doubles(read_folder_stream(spark, source_dir, schema, max_files_per_trigger))
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on executor disk) unless a provider was chosen explicitly.
+
+    The set of seen stay ids grows with the data; the default provider holds it all in
+    executor memory. The provider is recorded in a query's checkpoint on its first run.
+    """
+    current = spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def score_stream(stays: DataFrame, nodes: DataFrame, features: Sequence[str], id_col: str = "encounter_id") -> DataFrame:
     """Score each distinct arriving stay once with every stored tree.
 
     Repeated stays are dropped with streaming deduplication on ``id_col`` (the key set lives in
-    the state store, partitioned across executors); scoring joins the stream with the small,
-    size-checked node table, so it adds no shuffle of the stay rows.
+    the RocksDB state store, partitioned across executors); the trees are compiled into column
+    expressions (see :func:`scorewise.operators.trees.score_with_trees`), so scoring adds no
+    shuffle of the stay rows.
     """
+    prefer_disk_backed_state(stays.sparkSession)
     distinct = stays.select(id_col, *features).dropDuplicates([id_col])
     return score_with_trees(distinct, nodes, features, id_col)
 
