@@ -132,8 +132,11 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
     source = df if dict(df.dtypes)[order_col] == "double" else df.withColumn(order_col, F.col(order_col).cast("double"))
     # a JVM binary search places each row, cheap even for thousands of buckets; NaN and NULL
     # go to one extra bucket after the others
-    bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="__bucket",
-                          handleInvalid="keep").transform(source)
+    if n_buckets > 1:
+        bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="__bucket",
+                              handleInvalid="keep").transform(source)
+    else:
+        bucketed = source.withColumn("__bucket", F.lit(0.0))
     asc_bucket = F.col("__bucket").cast("int")
     bucket = (F.lit(n_buckets - 1) - asc_bucket) if descending else asc_bucket
     order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
