@@ -191,8 +191,9 @@ def bin_table_from_ranked(ranked: DataFrame, by: Sequence[str], bins: int = 10,
 def gain_table(percentiles: DataFrame, by: Sequence[str], basis: str = "expected") -> DataFrame:
     """Cumulative gain over a bin table (at most B rows per group, so a per-group window is safe).
 
-    ``basis="expected"`` accumulates predicted events (``expected_count``), the reference
-    behaviour; ``basis="observed"`` accumulates labels, the textbook gain curve.
+    ``basis="expected"`` accumulates predicted events (``expected_count``), which shows how
+    the model concentrates its own predictions; ``basis="observed"`` accumulates labels, the
+    textbook gain curve that shows whether the model is right.
     """
     source = "expected_count" if basis == "expected" else "observed_count"
     upto = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
