@@ -220,6 +220,23 @@ def lift_table(percentiles: DataFrame, by: Sequence[str], basis: str = "expected
     )
 
 
+def lift_report(percentiles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A percentile table with its cumulative expected events, gain, lift and random baseline per bin."""
+    upto = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*by)
+    cumulative = F.sum("expected_count").over(upto)
+    gain = stable(F.try_divide(cumulative, F.sum("expected_count").over(whole)))
+    share = F.col("bin").cast("double") / F.max("bin").over(whole).cast("double")
+    return percentiles.select(
+        *percentiles.columns,
+        stable(cumulative).alias("cumulative_expected"),
+        gain.alias("gain"),
+        share.alias("bins_percentage"),
+        stable(F.try_divide(gain, share)).alias("cumulative_lift"),
+        F.lit(1.0).alias("cumulative_random_lift"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Confusion counts
 # ---------------------------------------------------------------------------------------------

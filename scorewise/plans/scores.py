@@ -72,6 +72,11 @@ def cumulative_lift(spark: SparkSession, folder: str) -> DataFrame:
     return ev.lift_table(percentile_table(spark, folder), SCORE_GROUP, basis="expected")
 
 
+def lift_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The full lift table per model and split: 100 rank bins with counts, gain and cumulative lift."""
+    return ev.lift_report(percentile_table(spark, folder), SCORE_GROUP)
+
+
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """ROC points per (model, split)."""
     return ev.roc_curve(_usable(spark, folder), SCORE_GROUP)
