@@ -77,9 +77,11 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], rank_
     and independent of partitioning. ``size_col`` optionally receives the group's row count.
     """
     by = list(by)
-    n_parts = partitions or shuffle_partitions(df.sparkSession)
     keys = _range_keys(by, order)
-    numbered = (df.repartitionByRange(n_parts, *keys)
+    # without an explicit count, adaptive execution may merge small ranges at run time; the
+    # partition ids are read after the checkpoint, so any final count is consistent
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    numbered = (ranged
                 .sortWithinPartitions(*keys)
                 .withColumn(_SEQ, F.monotonically_increasing_id()))
     numbered = checkpoint_reliably(numbered).withColumn(_PART, F.shiftright(F.col(_SEQ), _ROW_BITS))
@@ -140,7 +142,8 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
     asc_bucket = F.col("__bucket").cast("int")
     bucket = (F.lit(n_buckets - 1) - asc_bucket) if descending else asc_bucket
     order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
-    ranged = bucketed.withColumn(_PART, bucket).drop("__bucket").repartition(n_parts, _PART, *by)
+    keyed = bucketed.withColumn(_PART, bucket).drop("__bucket")
+    ranged = keyed.repartition(partitions, _PART, *by) if partitions else keyed.repartition(_PART, *by)
     local = Window.partitionBy(_PART, *by).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.select(
