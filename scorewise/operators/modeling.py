@@ -163,7 +163,7 @@ def default_params(grid_rows: Sequence[Mapping]) -> dict[str, dict[str, float]]:
 
 # Independent fits are submitted from this many driver threads at once, so the small jobs of
 # one fit (tree levels, boosting rounds, optimizer steps) overlap with those of the others.
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 
 def _in_parallel(tasks: Sequence[Callable[[], object]], threads: int = FIT_THREADS) -> list:
@@ -240,7 +240,7 @@ class SearchResult:
 
 
 def grid_search(rows: DataFrame, candidates: Sequence[Candidate], fold_col: str = "fold", k: int = 4,
-                parallelism: int = 4) -> SearchResult:
+                parallelism: int = FIT_THREADS) -> SearchResult:
     """Exhaustive cross-validated search over one family's candidates, ranked by mean accuracy.
 
     Folds come from ``fold_col`` (for example stratified folds). The first candidate wins a
