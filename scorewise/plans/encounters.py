@@ -13,6 +13,7 @@ from scorewise.functions.text import strip_whitespace
 from scorewise.operators import evaluation as ev
 from scorewise.operators.cleaning import remove_by_keys, remove_where, split_valid, write_new_table
 from scorewise.operators.folds import stratified_folds as assign_folds
+from scorewise.operators.leaves import leaf_outcomes, leaf_profile
 from scorewise.operators.ranking import join_on_keys
 from scorewise.operators.trees import pruned_leaves, score_with_trees
 from scorewise.session import work_dir
@@ -128,3 +129,26 @@ def return_risk_deciles(spark: SparkSession, folder: str) -> DataFrame:
     scored = orders.filter(held_out).join(F.broadcast(rates), ["leaf"])   # at most 8 leaves
     table = ev.bin_table(scored.withColumn("_all", F.lit(1)), ["_all"], bins=10, tie_id="id")
     return table.drop("_all")
+
+
+def leaf_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's training leaves against their held-out outcome rate per admission month.
+
+    One row per (model, admission month end, training leaf) where the leaf has test rows that
+    month: the leaf's training size, the month's test counts, its observed positive rate and
+    ``train_vs_test`` (the leaf's score as a percentage of that rate; 0 when the rate is 0). A
+    leaf whose ratio moves away from 100 over the months is drifting.
+    """
+    scores = usable_scores(read_table(spark, folder, "model_scores")
+                           .select("model_name", "split", "encounter_id", "score", "label"))
+    profile = leaf_profile(scores.filter(F.col("split") == "train"), ["model_name"])
+    stays = distinct_stays(read_table(spark, folder, "encounters").select("encounter_id", "admit_ts"))
+    test = scores.filter(F.col("split") == "test").join(stays, ["encounter_id"]).withColumn(
+        "month_end", F.last_day(F.to_date("admit_ts")))
+    monthly = leaf_outcomes(test, ["model_name", "month_end"]).withColumnRenamed("score", "train_probability_1")
+    joined = monthly.join(profile.select("model_name", "train_probability_1", "total_train"),
+                          ["model_name", "train_probability_1"])
+    ratio = F.when(F.col("test_probability_1") == 0, F.lit(0.0)).otherwise(
+        F.col("train_probability_1") / F.col("test_probability_1") * F.lit(100.0))
+    return joined.select("model_name", "month_end", "train_probability_1", "total_train", "test_0", "test_1",
+                         "total_test", "test_probability_1", ratio.alias("train_vs_test"))
