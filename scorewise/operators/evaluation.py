@@ -314,31 +314,34 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     means = values.agg(*[F.avg(c).alias(c) for c in cols]).first()       # one row of column means
     shifted = values.select(*[(F.col(c) - F.lit(means[c] if means[c] is not None else 0.0)).alias(c)
                               for c in cols])
+    # the aggregates and the reshaping are written as SQL text: one parse instead of many calls
+    col = {c: f"`{c}`" for c in cols}
     aggs = []
     for i, x in enumerate(cols):
         for y in cols[i:]:
-            both = F.col(x).isNotNull() & F.col(y).isNotNull()
-            aggs += [F.count(F.when(both, True)).alias(f"n|{x}|{y}"),
-                     F.sum(F.when(both, F.col(x))).alias(f"x|{x}|{y}"),
-                     F.sum(F.when(both, F.col(x) * F.col(x))).alias(f"xx|{x}|{y}")]
+            both = f"{col[x]} IS NOT NULL AND {col[y]} IS NOT NULL"
+            tag = f"{i}_{cols.index(y)}"
+            aggs += [f"count(CASE WHEN {both} THEN 1 END) AS n_{tag}",
+                     f"sum(CASE WHEN {both} THEN {col[x]} END) AS x_{tag}",
+                     f"sum(CASE WHEN {both} THEN {col[x]} * {col[x]} END) AS xx_{tag}"]
             if x != y:
-                aggs += [F.sum(F.when(both, F.col(y))).alias(f"y|{x}|{y}"),
-                         F.sum(F.when(both, F.col(y) * F.col(y))).alias(f"yy|{x}|{y}"),
-                         F.sum(F.when(both, F.col(x) * F.col(y))).alias(f"xy|{x}|{y}")]
-    moments = shifted.agg(*aggs)
+                aggs += [f"sum(CASE WHEN {both} THEN {col[y]} END) AS y_{tag}",
+                         f"sum(CASE WHEN {both} THEN {col[y]} * {col[y]} END) AS yy_{tag}",
+                         f"sum(CASE WHEN {both} THEN {col[x]} * {col[y]} END) AS xy_{tag}"]
+    moments = shifted.agg(*[F.expr(a) for a in aggs])
     cells = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
-            a, b = (x, y) if i <= j else (y, x)
-            m = {k: F.col(f"`{k}|{a}|{b}`") for k in (("n", "x", "xx") if a == b else ("n", "x", "xx", "y", "yy", "xy"))}
-            n = m["n"].cast("double")
-            sxx = m["xx"] - m["x"] * m["x"] / n
-            if a == b:
-                r = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
+            tag = f"{min(i, j)}_{max(i, j)}"
+            n = f"CAST(n_{tag} AS DOUBLE)"
+            sxx = f"(xx_{tag} - x_{tag} * x_{tag} / {n})"
+            if i == j:
+                r = f"CASE WHEN {n} >= 2 AND {sxx} > 0 THEN 1.0D END"
             else:
-                syy = m["yy"] - m["y"] * m["y"] / n
-                sxy = m["xy"] - m["x"] * m["y"] / n
-                r = F.when((n >= 2) & (sxx > 0) & (syy > 0),
-                           F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
-            cells.append(F.struct(F.lit(x).alias("column_x"), F.lit(y).alias("column_y"), r.alias("correlation")))
-    return moments.select(F.inline(F.array(*cells)))
+                syy = f"(yy_{tag} - y_{tag} * y_{tag} / {n})"
+                sxy = f"(xy_{tag} - x_{tag} * y_{tag} / {n})"
+                r = (f"CASE WHEN {n} >= 2 AND {sxx} > 0 AND {syy} > 0 "
+                     f"THEN greatest(-1.0D, least(1.0D, {sxy} / sqrt({sxx} * {syy}))) END")
+            name_x, name_y = x.replace("'", "\\'"), y.replace("'", "\\'")
+            cells.append(f"named_struct('column_x', '{name_x}', 'column_y', '{name_y}', 'correlation', {r})")
+    return moments.select(F.expr(f"inline(array({', '.join(cells)}))"))
