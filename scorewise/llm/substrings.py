@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorewise.llm import exchange
 from scorewise.llm.exchange import Packed, Strings, Verdict
-from scorewise.llm.slices import SliceHasher, first_equal_slice, minimiser_runs
+from scorewise.llm.slices import SliceHasher, first_equal_slice, minimiser_runs, runs_of, spread
 
 GRAM_WORDS = 4
 PIECE_BYTES = 2 << 20
@@ -77,23 +77,6 @@ def cut_windows(window: int, buckets: int, frequent: np.ndarray | None):
     return cut
 
 
-def runs_of(value: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last index of each stretch with one value in one part."""
-    begins = np.concatenate(([0], np.flatnonzero((np.diff(value) != 0) | (np.diff(part) != 0)) + 1))
-    return begins, np.append(begins[1:], len(value)) - 1
-
-
-def spread(entry: np.ndarray, string: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Join entries to the verdicts of their strings: entry numbers and verdict numbers.
-
-    ``entry`` holds the string of each entry, ``string`` the ordered string of each verdict.
-    """
-    heads = np.searchsorted(string, np.arange(size + 1))
-    times = np.diff(heads)[entry]
-    which = np.repeat(np.arange(len(entry)), times)
-    return which, np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(heads[entry], times)
-
-
 def judge_windows(window: int):
     """For every window of a bucket, the smallest document that starts it."""
 
