@@ -21,13 +21,14 @@ from scorewise.llm.slices import SliceHasher, mix
 ROLLING_LINES = 2
 
 
-def chunk_ends(data: bytes, start: np.ndarray, stop: np.ndarray, last: np.ndarray, divisor: int) -> np.ndarray:
-    """Whether a chunk ends after each line: by the hashes of the lines up to it, or at its text's end."""
+def chunk_ends(data: bytes, start: np.ndarray, stop: np.ndarray, text: np.ndarray, divisor: int) -> np.ndarray:
+    """Whether a chunk ends after each line: by the hashes of the last lines, or at the end of its text."""
     lines = SliceHasher(data).hashes(start, stop)
     rolling = lines.copy()
     for back in range(1, ROLLING_LINES):
-        rolling[back:] = rolling[back:] * np.uint64(0x9E3779B97F4A7C15) + lines[:-back]
-    return (mix(rolling) % np.uint64(divisor) == 0) | last
+        rolling[back:] = (rolling[back:] * np.uint64(0x9E3779B97F4A7C15)
+                          + lines[:-back] * (text[back:] == text[:-back]).astype(np.uint64))
+    return (mix(rolling) % np.uint64(divisor) == 0) | np.append(np.diff(text) != 0, True)
 
 
 def cut_chunks(divisor: int, buckets: int):
@@ -39,7 +40,7 @@ def cut_chunks(divisor: int, buckets: int):
         start, stop = np.concatenate(([0], breaks + 1)), np.append(breaks, len(data))
         lengths = np.fromiter((t.count(b"\n") + 1 for t in texts), np.int64, len(texts))
         text = np.repeat(np.arange(len(texts)), lengths)
-        ends = np.flatnonzero(chunk_ends(data, start, stop, np.append(np.diff(text) != 0, True), divisor))
+        ends = np.flatnonzero(chunk_ends(data, start, stop, text, divisor))
         begins = np.concatenate(([0], ends[:-1] + 1))
         several = ends > begins
         begins, ends = begins[several], ends[several]

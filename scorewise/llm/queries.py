@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import lines, substrings, suffixes
+from scorewise.llm import lines, simhash, substrings, suffixes, tokens
+from scorewise.session import work_dir
 from scorewise.tables import read_table
 
 
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as ORC files, and check them as they are read back."""
+    path = work_dir(spark, "token-ids")
+    tokens.write_token_ids(read_table(spark, folder, "documents"), path, tokenizer_file())
+    return tokens.token_checksums(tokens.read_token_ids(spark, path))
+
+
+def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints of three-word shingles differ in at most two bits."""
+    return simhash.simhash_groups(read_table(spark, folder, "documents"))
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document after 50-word passages that an earlier document holds are removed."""
     kept = substrings.remove_repeated_windows(read_table(spark, folder, "documents").select("doc_id", "text"))
