@@ -172,8 +172,8 @@ def repeated_spans(documents: DataFrame, cut: Callable[[list[bytes]], Strings],
         heads = who[np.concatenate(([0], edges))] if len(who) else who
         return pd.DataFrame({"_id": pd.array([None if i == LAST_ID else i for i in ids[heads].tolist()], "Int64"),
                              "_row": rows[heads],
-                             "starts": np.split(left, edges) if len(who) else [],
-                             "stops": np.split(right, edges) if len(who) else []})
+                             "starts": pd.Series(np.split(left, edges) if len(who) else [], dtype=object),
+                             "stops": pd.Series(np.split(right, edges) if len(who) else [], dtype=object)})
 
     return (documents.mapInArrow(send, "bucket long, block long, body binary")
             .groupBy("bucket").applyInPandas(answer, "block long, bucket long, body binary")

@@ -26,8 +26,8 @@ def chunk_ends(data: bytes, start: np.ndarray, stop: np.ndarray, text: np.ndarra
     lines = SliceHasher(data).hashes(start, stop)
     rolling = lines.copy()
     for back in range(1, ROLLING_LINES):
-        rolling[back:] = (rolling[back:] * np.uint64(0x9E3779B97F4A7C15)
-                          + lines[:-back] * (text[back:] == text[:-back]).astype(np.uint64))
+        rolling *= np.uint64(0x9E3779B97F4A7C15)
+        rolling[back:] += lines[:-back] * (text[back:] == text[:-back]).astype(np.uint64)
     return (mix(rolling) % np.uint64(divisor) == 0) | np.append(np.diff(text) != 0, True)
 
 

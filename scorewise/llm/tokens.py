@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,39 +17,71 @@ from pyspark.sql import functions as F
 
 from scorewise.llm import ship_package
 
-CACHED_UNITS = 400_000
+CACHED_UNITS = 1_600_000
 #: A byte-level tokenizer never joins a blank to what stands before it, if a word follows.
 UNIT = re.compile(r" (?=\S)")
+LONE_BLANK = re.compile(r" (?:\s|\Z)")
+#: It also ends a token where a word of plain letters ends before an ASCII sign or digit.
+WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+(?=[\x00-\x40\x5b-\x60\x7b-\x7f]|\Z)")
+
+
+def byte_letters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write bytes: printable ones stand for themselves."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
 
 
 class TokenBytes:
-    """Encodes texts with a tokenizers file, remembering the ids of units that end before a blank.
+    """Encodes texts with a tokenizers file, remembering the ids of short units.
 
-    The ids are those of the whole text: such a tokenizer splits at these places anyway. Memory is
-    bounded, as the units are forgotten when they become many.
+    The ids are those of the whole text: units end only where such a tokenizer ends a token anyway.
+    Memory is bounded, as the units are forgotten when they become many.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._letters = byte_letters()
+        self._known: dict[str, bytes] = {}  # words and what follows them in a unit
+        self._later: dict[str, bytes] = {}  # whole units, written without the blank before them
+
+    def _word(self, word: str) -> bytes:
+        ids = self._known.get(word)
+        if ids is None:
+            written = word.encode().decode("latin-1").translate(self._letters)
+            ids = array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
+            self._known[word] = ids
+        return ids
+
+    def _unit(self, unit: str) -> bytes:
+        word = WORD.match(unit)
+        if word is None:
+            return array("I", self._tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
+        rest = unit[word.end():]
+        ids = self._word(word[0])
+        if rest:
+            found = self._known.get(rest)
+            if found is None:
+                found = self._known[rest] = self._unit(rest)
+            ids += found
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = []
+        out = []
         for text in texts:
-            first, *rest = UNIT.split(text)
-            split.append([first, *[" " + x for x in rest]])
-        if len(self._known) > CACHED_UNITS:
-            self._known = {}
-        known = self._known
-        new = list({unit for units in split for unit in units if unit not in known})
-        for begin in range(0, len(new), 10_000):
-            part = new[begin:begin + 10_000]
-            for unit, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[unit] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[unit] for unit in units]) for units in split]
+            if len(self._known) + len(self._later) > CACHED_UNITS:
+                self._known.clear()
+                self._later.clear()
+            first, *rest = UNIT.split(text) if LONE_BLANK.search(text) else text.split(" ")
+            later = self._later
+            for unit in set(rest).difference(later):
+                later[unit] = self._unit(" " + unit)
+            out.append(self._unit(first) + b"".join(map(later.__getitem__, rest)))
+        return out
 
 
 @lru_cache(1)
@@ -62,7 +95,7 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, id_column:
     """Write the token ids of every text, each followed by ``end_id``, in ascending order of id.
 
     A file of the tokenizers library is needed that splits text as byte-level tokenizers do. The ORC
-    rows are ``doc_id, part, offset, tokens``: ids lie in order within a part and parts are in order,
+    rows are ``doc_id, part, offset, n_tokens, tokens``: ids lie in order within a part and parts are in order,
     and ``offset`` counts the ids of the part before the document. A null text is empty. Null ids come
     first, rows that repeat an id stay side by side, and other columns are not written.
     """
@@ -82,13 +115,14 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, id_column:
                 offsets = np.concatenate(([0], np.cumsum(sizes)))
                 tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.full(len(ids), part)), pa.array(offsets[:-1] + offset), tokens],
-                    ["doc_id", "part", "offset", "tokens"])
+                    [batch.column(0), pa.array(np.full(len(ids), part)), pa.array(offsets[:-1] + offset),
+                     pa.array(sizes), tokens],
+                    ["doc_id", "part", "offset", "n_tokens", "tokens"])
                 offset += int(offsets[-1])
 
     (documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, "doc_id long, part long, offset long, tokens array<int>")
+     .mapInArrow(encode, "doc_id long, part long, offset long, n_tokens long, tokens array<int>")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true")
      .option("orc.row.index.stride", 1000).option("orc.stripe.size", 16 << 20).option("compression", "zstd").orc(path))
 
@@ -99,7 +133,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     A filter on ``doc_id`` is pushed down to the stripes' statistics, indexes and Bloom filters.
     """
     stored = spark.read.orc(path)
-    sizes = stored.groupBy("part").agg(F.max(F.col("offset") + F.size("tokens")).alias("size"))
+    sizes = stored.groupBy("part").agg(F.max(F.col("offset") + F.col("n_tokens")).alias("size"))
     parts_before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per written part
     earlier = sizes.select("part", F.coalesce(F.sum("size").over(parts_before), F.lit(0)).alias("before"))
     return stored.join(F.broadcast(earlier), "part").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "tokens")
