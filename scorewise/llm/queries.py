@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import lines, simhash, substrings, suffixes, tokens
+from scorewise.llm import lines, simhash, substrings, suffixes, tokens, warc
 from scorewise.session import work_dir
 from scorewise.tables import read_table
 
@@ -29,6 +29,14 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.simhash_groups(read_table(spark, folder, "documents"))
 
 
+def warc_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files, equal payloads once, and list the records read back."""
+    path = work_dir(spark, "warc")
+    warc.write_warc(read_table(spark, folder, "pages"), path)
+    records = warc.read_warc(spark, path).where("gap_reason is null")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document after 50-word passages that an earlier document holds are removed."""
     kept = substrings.remove_repeated_windows(read_table(spark, folder, "documents").select("doc_id", "text"))
