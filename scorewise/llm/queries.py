@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import lines, simhash, substrings, suffixes, tokens, warc
+from scorewise.llm import decontaminate, lines, simhash, substrings, suffixes, tokens, toxicity, warc
 from scorewise.session import work_dir
 from scorewise.tables import read_table
 
@@ -37,6 +37,24 @@ def warc_archives(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the edits between the item and its copy."""
+    return decontaminate.find_test_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of ``labels.toxic``, learned from labelled documents outside the held-out quarter."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~toxicity.held_out())
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.toxicity_scores(documents, toxicity_model(spark, folder))
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document after 50-word passages that an earlier document holds are removed."""
     kept = substrings.remove_repeated_windows(read_table(spark, folder, "documents").select("doc_id", "text"))
