@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from scorewise.llm import ship_package
 from scorewise.llm.slices import union_spans
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 BUCKET_BYTES = 4 << 20
 ALWAYS = np.iinfo(np.int64).min
 LAST_ID = np.iinfo(np.int64).max
@@ -125,7 +126,7 @@ def repeated_spans(documents: DataFrame, cut: Callable[[list[bytes]], Strings],
             text = batch.column(2).cast(pa.binary())
             ids = batch.column(0).fill_null(LAST_ID).to_numpy(zero_copy_only=False)
             rows = batch.column(1).to_numpy(zero_copy_only=False)
-            sizes = np.cumsum(text.fill_null(b"").to_pandas().str.len().to_numpy(np.int64)) if len(text) else []
+            sizes = np.cumsum(pc.binary_length(text).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
             begin = 0
             while begin < len(text):
                 floor = sizes[begin - 1] if begin else 0

@@ -19,6 +19,7 @@ from scorewise.llm.exchange import Packed, Strings, Verdict
 from scorewise.llm.slices import SliceHasher, mix
 
 ROLLING_LINES = 2
+PIECE_BYTES = 1 << 20
 
 
 def chunk_ends(data: bytes, start: np.ndarray, stop: np.ndarray, text: np.ndarray, divisor: int) -> np.ndarray:
@@ -35,6 +36,17 @@ def cut_chunks(divisor: int, buckets: int):
     """Cutter of content-defined chunks with at least two lines."""
 
     def cut(texts: list[bytes]) -> Strings:
+        parts, begin, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= PIECE_BYTES or end == len(texts):
+                parts.append((begin, cut_piece(texts[begin:end])))
+                begin, size = end, 0
+        return Strings(np.concatenate([first + part.document for first, part in parts]),
+                       *[np.concatenate([getattr(part, name) for _, part in parts]) for name in ("start", "bucket")],
+                       [s for _, part in parts for s in part.text])
+
+    def cut_piece(texts: list[bytes]) -> Strings:
         data = b"\n".join(texts)
         breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
         start, stop = np.concatenate(([0], breaks + 1)), np.append(breaks, len(data))

@@ -45,7 +45,7 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model of ``labels.toxic``, learned from labelled documents outside the held-out quarter."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~toxicity.held_out())
-    return toxicity.fit_toxicity(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_screening(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,20 +147,22 @@ def _logistic(features: np.ndarray, label: np.ndarray) -> tuple[float, ...]:
     return tuple(factors.tolist())
 
 
-def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", rows: int = 20_000,
-                 terms: int = 20_000) -> ToxicityModel:
-    """Learn the lexicon, its exceptions and the calibration from at most about ``rows`` labelled texts.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                 label_column: str = "toxic", rows: int = 20_000, terms: int = 20_000) -> ToxicityModel:
+    """Learn the lexicon, its exceptions and the calibration from the texts of at most ``rows`` labels.
 
     Labels are 0 or 1; other rows are left out. Without both labels the model knows no terms and gives every
     text the share of toxic rows. A term counts at most once per word that comes before it, so that copies of
     one toxic text do not make its harmless words suspicious. At most ``terms`` terms are kept.
     """
-    spark = labelled.sparkSession
+    spark = documents.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    usable = labelled.where(F.col(label_column).isin(0, 1)).select(
-        F.col(label_column).cast("int").alias("label"), F.col(text_column).cast("string").alias("text"))
-    texts = usable.orderBy(F.xxhash64("text")).limit(rows).repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    chosen = labels.where(F.col(label_column).isin(0, 1)).select(
+        F.col(id_column).alias("_labelled"), F.col(label_column).cast("int").alias("label")).orderBy(
+        F.xxhash64("_labelled"), "_labelled").limit(rows)
+    texts = (documents.join(F.broadcast(chosen), documents[id_column] == F.col("_labelled"))
+             .select("label", F.col(text_column).cast("string").alias("text")).checkpoint())
     sizes = dict(texts.groupBy("label").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
