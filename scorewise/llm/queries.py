@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import decontaminate, lines, simhash, substrings, suffixes, tokens, toxicity, warc
+from scorewise.llm import decontaminate, lines, mixing, simhash, substrings, suffixes, tokens, toxicity, vectors, warc
 from scorewise.session import work_dir
 from scorewise.tables import read_table
 
@@ -61,6 +61,11 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Group vectors whose cosine is at least 0.9 and keep the smallest id of each group."""
+    return vectors.near_vector_groups(read_table(spark, folder, "embeddings"))
+
+
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document after 200-byte strings that occur elsewhere are removed."""
     kept = suffixes.remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -71,3 +76,13 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document after repeated blocks of lines are removed."""
     kept = lines.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model(spark: SparkSession, folder: str) -> mixing.DomainClassifier:
+    """A classifier of the documents' language labels."""
+    return mixing.fit_domains(read_table(spark, folder, "documents").select("text", F.col("lang").alias("domain")))
+
+
+def language_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that smaller languages get a larger share of the tokens."""
+    return mixing.mixing_rates(read_table(spark, folder, "documents"), language_model(spark, folder))
