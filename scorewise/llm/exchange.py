@@ -151,7 +151,7 @@ def repeated_spans(documents: DataFrame, cut: Callable[[list[bytes]], Strings],
         places = received["bucket"] < 0
         replies = [load(x) for x in received["body"][~places]]
         if not replies:
-            return pd.DataFrame({"_id": [], "_row": [], "starts": [], "stops": []})
+            return pd.DataFrame({name: pd.Series(dtype=object) for name in ("_id", "_row", "starts", "stops")})
         ids, rows, ordinal, document, begin = load(received["body"][places].iloc[0])
         order = np.argsort(ordinal, kind="stable")
         heads = np.searchsorted(ordinal[order], np.arange(int(ordinal.max()) + 2))

@@ -122,7 +122,10 @@ def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_col
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     sound = rows.where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0))
     lengths = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = lengths["size"] if lengths else 0
+    if not lengths:
+        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
+                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    size = lengths["size"]
     sound = sound.where((F.size("vector") == size) & F.col("id").isNotNull())
     distinct = sound.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     count = distinct.count()
@@ -153,7 +156,7 @@ def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_col
                                                  ["interval", "ids", "copies", "units", "box"])
 
     pieces = distinct.mapInArrow(pack, "interval long, ids binary, copies binary, units binary, box array<double>").checkpoint()
-    wide = len(axes[0]) if size else 0
+    wide = axes.shape[1]
     boxes = pieces.groupBy("interval").agg(*[F.min(F.col("box")[i]) for i in range(wide)],
                                            *[F.max(F.col("box")[i + wide]) for i in range(wide)]).orderBy("interval").toPandas().to_numpy()
     pairs = near_intervals(boxes[:, 1:1 + wide], boxes[:, 1 + wide:], reach)
