@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _TWO_63 = 9.2e18          # below this a double converts to a 64-bit integer exactly
 _TWO_53 = 9007199254740992.0
+_LAST_DIGITS = 37         # of a longer integer, rounding only changes these
 SUFFIXES = ["K", "M", "B", "T", "P"]
 
 
@@ -29,15 +30,38 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def integral_decimal(x: Column) -> Column:
-    """An integral double as ``decimal(38,0)``: exact below 2**63, shortest digits above."""
-    return F.when(F.abs(x) < F.lit(_TWO_63), x.cast("bigint").cast("decimal(38,0)")).otherwise(
-        x.try_cast("decimal(38,0)"))
+def large_digits(x: Column) -> Column:
+    """Every digit of a double of at least 2**63 in magnitude, without its sign.
+
+    Such a double is a 64-bit integer times a power of two. The integer is written in limbs of nine
+    digits, lowest first, which are multiplied by up to 2**20 at a time.
+    """
+    magnitude = F.abs(x)
+    power = (F.floor(F.log2(magnitude)) - 54).cast("int")
+    start = (magnitude / F.pow(F.lit(2.0), power)).cast("bigint")
+    limb = F.lit(10 ** 9).cast("bigint")
+
+    def quotient(a: Column) -> Column:
+        return F.call_function("div", a, limb)
+
+    def times(limbs: Column, factor: Column) -> Column:
+        none = F.struct(F.lit(0).cast("bigint").alias("carry"), F.array().cast("array<bigint>").alias("done"))
+        return F.aggregate(limbs, none, lambda a, x: F.struct(
+            quotient(x * factor + a["carry"]).alias("carry"),
+            F.concat(a["done"], F.array((x * factor + a["carry"]) % limb)).alias("done")),
+            lambda a: F.concat(a["done"], F.array(a["carry"])))
+
+    steps = F.transform(F.sequence(F.lit(0), F.call_function("div", power - 1, F.lit(20)).cast("int")),
+                        lambda i: F.pow(F.lit(2.0), F.least(F.lit(20), power - i * 20)).cast("bigint"))
+    limbs = F.aggregate(steps, F.array(start % limb, quotient(start)), times)
+    text = F.array_join(F.transform(F.reverse(limbs), lambda x: F.lpad(x.cast("string"), 9, "0")), "")
+    return F.regexp_replace(text, "^0+", "")
 
 
 def truncated_text(x: Column) -> Column:
     """The integer part of ``x`` (toward zero) as plain digits, '-' in front when negative."""
-    return integral_decimal(x).cast("string")
+    return F.when(F.abs(x) < F.lit(_TWO_63), x.cast("bigint").cast("string")).otherwise(
+        F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), large_digits(x)))
 
 
 def abbreviated(x: Column) -> Column:
@@ -73,14 +97,15 @@ def _carry_thresholds(max_places: int) -> dict[int, float]:
     return bounds
 
 
-def rounded_integer(x: Column, places: Column, max_places: int = 15) -> Column:
-    """``int(round(x, places))`` as decimal(38,0): exact rounding of the double, ties to even.
+def rounded_integer(x: Column, whole: Column, places: Column, max_places: int = 15) -> Column:
+    """``int(round(abs(x), places))`` as decimal(38,0): exact rounding of the double, ties to even.
+
+    ``whole`` is the integer part of ``abs(x)``, or as many of its last digits as can change.
 
     ``places`` may vary per row; negative places round to tens, hundreds and so on (down to
     -18), positive ones only matter when they carry into the integer part.
     """
     ax = F.abs(x)
-    whole = integral_decimal(ax)                                   # floor, exact
     frac = F.when(ax < F.lit(_TWO_53), ax - ax.cast("bigint").cast("double")).otherwise(F.lit(0.0))
     pairs = []
     for p, bound in _carry_thresholds(max_places).items():
@@ -109,9 +134,14 @@ def separated(x: Column, places: Column) -> Column:
     Digits are grouped by three with single spaces and '-' is written for a negative non-zero
     result; NULL, NaN and infinite values give NULL.
     """
-    magnitude = rounded_integer(x, places)
-    grouped = F.replace(F.format_number(magnitude, 0), F.lit(","), F.lit(" "))
-    signed = F.when((x < 0) & (magnitude > 0), F.concat(F.lit("-"), grouped)).otherwise(grouped)
+    digits = truncated_text(F.abs(x))
+    last = F.right(digits, F.lit(_LAST_DIGITS))
+    rounded = rounded_integer(x, last.cast("decimal(38,0)"), places).cast("string")
+    longer = F.length(digits) > _LAST_DIGITS
+    whole = F.when(longer, F.concat(F.substring(digits, F.lit(1), F.length(digits) - _LAST_DIGITS),
+                                    F.lpad(rounded, _LAST_DIGITS, "0"))).when(rounded.isNotNull(), rounded)
+    grouped = F.reverse(F.regexp_replace(F.reverse(whole), r"(\d{3})(?=\d)", "$1 "))
+    signed = F.when((x < 0) & (whole != "0"), F.concat(F.lit("-"), grouped)).otherwise(grouped)
     return F.when(is_finite(x) & places.isNotNull(), signed)
 
 
@@ -121,8 +151,8 @@ def one_decimal(x: Column) -> Column:
     Magnitudes of 1e16 and more are written like ``1e+18`` or ``3.7e+20``, as Python prints
     floats. NULL, NaN and infinite values give NULL.
     """
-    java_text = x.cast("string")                                    # e.g. 1.0E18, 3.7E20
-    scientific = F.regexp_replace(F.regexp_replace(java_text, r"\.0E", "E"), "E", "e+")
+    texts = [F.format_string(f"%.{digits}e", x) for digits in range(17)]
+    scientific = F.coalesce(*[F.when(text.cast("double") == x, text) for text in texts])   # the shortest that is x
     text = F.when(F.abs(x) >= F.lit(1e16), scientific).otherwise(format_pattern(x, "0.0"))
     return F.when(is_finite(x), text)
 

@@ -13,18 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewise.operators.ranking import join_on_keys, rank_within, running_totals
+from scorewise.operators.ranking import checkpoint_reliably, join_on_keys, rank_within, running_totals
 
 
 # Sums of doubles depend on the order in which partitions are combined, so they can differ in
 # the last bit from run to run. Report columns built from such sums are rounded to this many
-# decimals, which makes a report reproducible whatever the partitioning.
-STABLE_PLACES = 12
+# significant digits, which makes a report reproducible whatever the partitioning.
+STABLE_DIGITS = 13
 
 
 def stable(x: Column) -> Column:
-    """Round an order-dependent double sum (or a value derived from one) to STABLE_PLACES decimals."""
-    return F.round(x, STABLE_PLACES)
+    """Round an order-dependent double sum (or a value derived from one) to STABLE_DIGITS significant digits."""
+    return F.when(x.isNotNull(), F.format_string(f"%.{STABLE_DIGITS - 1}e", x).cast("double"))
 
 
 def _score_order(score: str, tie_id: str | None) -> list[Column]:
@@ -53,7 +53,7 @@ def roc_table(scores: DataFrame, by: Sequence[str], score: str = "score", label:
     score), ``P``/``Q`` (group totals) and ``next_pos``/``next_neg`` (the next lower score's
     counts, NULL on the lowest score).
     """
-    hist = score_histogram(scores, by, score, label)
+    hist = checkpoint_reliably(score_histogram(scores, by, score, label))     # read for cut points, then for sums
     table = running_totals(hist, by, score, ["pos", "neg"], descending=True, next_cols=["pos", "neg"])
     return (table.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
             .withColumnRenamed("total_pos", "P").withColumnRenamed("total_neg", "Q"))
@@ -104,7 +104,7 @@ def roc_curve(scores: DataFrame, by: Sequence[str], score: str = "score", label:
 
 def roc_summary(scores: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """Per group: positives, negatives, auc and the number of ROC points (origin included)."""
-    table = roc_table(scores, by, score, label).cache()
+    table = roc_table(scores, by, score, label)
     auc = auc_from_roc_table(table, by)
     counts = roc_points(table, by, score).groupBy(*by).agg(F.count(F.lit(1)).alias("roc_points"))
     return join_on_keys(auc, counts, by, "left")
@@ -168,10 +168,12 @@ def bin_table_from_ranked(ranked: DataFrame, by: Sequence[str], bins: int = 10,
         F.sum(label).cast("long").alias("observed_count"),
         F.sum(score).alias("_score_sum"),
     )
-    per_bin = per_bin.cache()
-    groups = per_bin.groupBy(*by).agg(F.max("_n").alias("_n"))
-    spine = groups.select(*by, "_n", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    filled = join_on_keys(spine, per_bin.filter(F.col("bin").isNotNull()).drop("_n"), list(by) + ["bin"], "left")
+    # at most B rows per group: gather them once, so that empty bins need no join with a second read
+    sums = F.struct("counts", "observed_count", "_score_sum")
+    groups = per_bin.groupBy(*by).agg(F.max("_n").alias("_n"), F.map_from_entries(
+        F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", sums)))).alias("_bins"))
+    filled = groups.select(*by, "_n", "_bins", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")).select(
+        *by, "_n", "bin", F.try_element_at("_bins", F.col("bin")).alias("_sums")).select(*by, "_n", "bin", "_sums.*")
     nominal = F.col("_n").cast("double") / F.lit(float(bins))
     counts = F.coalesce(F.col("counts"), F.lit(0).cast("long"))
     mean = F.try_divide(F.col("_score_sum"), F.col("counts").cast("double"))
@@ -256,14 +258,14 @@ def confusion_matrix(scores: DataFrame, by: Sequence[str], threshold: float = 0.
 
 def complete_confusion(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fill a table of ``(by, actual, predicted, n)`` counts to every pair of classes seen per group."""
-    counted = counted.groupBy(*by, "actual", "predicted").agg(F.sum("n").alias("n")).cache()
-    classes = counted.groupBy(*by).agg(
-        F.array_sort(F.array_union(F.collect_set("actual"), F.collect_set("predicted"))).alias("_classes"))
-    pairs = (classes.select(*by, "_classes", F.explode("_classes").alias("actual"))
-             .select(*by, "actual", F.explode("_classes").alias("predicted")))
-    out = join_on_keys(pairs, counted, list(by) + ["actual", "predicted"], "left")
-    return out.select(*by, F.col("actual").cast("int"), F.col("predicted").cast("int"),
-                      F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    pairs = [(actual, predicted) for actual in (0, 1) for predicted in (0, 1)]
+    wide = counted.groupBy(*by).agg(*[
+        F.coalesce(F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("n"))), F.lit(0)).cast("long")
+        .alias(f"_n{a}{p}") for a, p in pairs])
+    seen = {c: sum((F.col(f"_n{a}{p}") for a, p in pairs if c in (a, p)), F.lit(0)) > 0 for c in (0, 1)}
+    cells = F.array(*[F.when(seen[a] & seen[p], F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"),
+                                                         F.col(f"_n{a}{p}").alias("n"))) for a, p in pairs])
+    return wide.select(*by, F.inline(F.filter(cells, lambda cell: cell.isNotNull())))
 
 
 def confusion_rates(matrix: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -322,10 +324,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             both = f"{col[x]} IS NOT NULL AND {col[y]} IS NOT NULL"
             tag = f"{i}_{cols.index(y)}"
             aggs += [f"count(CASE WHEN {both} THEN 1 END) AS n_{tag}",
+                     f"min(CASE WHEN {both} THEN {col[x]} END) < max(CASE WHEN {both} THEN {col[x]} END) AS vx_{tag}",
                      f"sum(CASE WHEN {both} THEN {col[x]} END) AS x_{tag}",
                      f"sum(CASE WHEN {both} THEN {col[x]} * {col[x]} END) AS xx_{tag}"]
             if x != y:
-                aggs += [f"sum(CASE WHEN {both} THEN {col[y]} END) AS y_{tag}",
+                aggs += [f"min(CASE WHEN {both} THEN {col[y]} END) < max(CASE WHEN {both} THEN {col[y]} END) AS vy_{tag}",
+                         f"sum(CASE WHEN {both} THEN {col[y]} END) AS y_{tag}",
                          f"sum(CASE WHEN {both} THEN {col[y]} * {col[y]} END) AS yy_{tag}",
                          f"sum(CASE WHEN {both} THEN {col[x]} * {col[y]} END) AS xy_{tag}"]
     moments = shifted.agg(*[F.expr(a) for a in aggs])
@@ -336,11 +340,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             n = f"CAST(n_{tag} AS DOUBLE)"
             sxx = f"(xx_{tag} - x_{tag} * x_{tag} / {n})"
             if i == j:
-                r = f"CASE WHEN {n} >= 2 AND {sxx} > 0 THEN 1.0D END"
+                r = f"CASE WHEN vx_{tag} THEN 1.0D END"
             else:
                 syy = f"(yy_{tag} - y_{tag} * y_{tag} / {n})"
                 sxy = f"(xy_{tag} - x_{tag} * y_{tag} / {n})"
-                r = (f"CASE WHEN {n} >= 2 AND {sxx} > 0 AND {syy} > 0 "
+                r = (f"CASE WHEN vx_{tag} AND vy_{tag} AND {sxx} > 0 AND {syy} > 0 "
                      f"THEN greatest(-1.0D, least(1.0D, {sxy} / sqrt({sxx} * {syy}))) END")
             name_x, name_y = x.replace("'", "\\'"), y.replace("'", "\\'")
             cells.append(f"named_struct('column_x', '{name_x}', 'column_y', '{name_y}', 'correlation', {r})")

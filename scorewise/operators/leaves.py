@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewise.operators.ranking import broadcast_if_small, join_on_keys
+from scorewise.operators.ranking import broadcast_if_small, checkpoint_reliably, join_on_keys
 
 
 def _class_counts(rows: DataFrame, by: Sequence[str], score: str, label: str, prefix: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _with_share(counts: DataFrame, by: Sequence[str], total: str, share: str) ->
         raise ValueError("leaf tables are computed per model: pass at least one grouping column")
     sums = counts.groupBy(*by).agg(F.sum(total).alias("__sum"))
     out = join_on_keys(counts, broadcast_if_small(sums), by)
-    return out.withColumn(share, F.col(total).cast("double") / F.col("__sum").cast("double")).drop("__sum")
+    return out.withColumn(share, F.try_divide(F.col(total).cast("double"), F.col("__sum").cast("double"))).drop("__sum")
 
 
 def leaf_profile(train_rows: DataFrame, by: Sequence[str] = ("model_name",), score: str = "score",
@@ -77,6 +77,28 @@ def leaf_comparison(profile: DataFrame, outcomes: DataFrame, by: Sequence[str] =
         ratio.alias("train_vs_test"))
 
 
+def leaf_split_comparison(rows: DataFrame, by: Sequence[str] = ("model_name",), score: str = "score",
+                          label: str = "label", split: str = "split") -> DataFrame:
+    """:func:`leaf_comparison` of the ``train`` and ``test`` rows of one table, in one read and without a join.
+
+    Both splits are counted per score together; the small table of leaves is stored before shares
+    of the population are taken from it.
+    """
+    by = list(by)
+    counts = checkpoint_reliably(rows.filter(F.col(split).isin("train", "test")).groupBy(*by, score).agg(*[
+        F.count(F.when((F.col(split) == part) & (F.col(label) == value), True)).alias(f"{part}_{value}")
+        for part in ("train", "test") for value in (0, 1)]))
+    totals = counts.withColumns({f"total_{part}": F.col(f"{part}_0") + F.col(f"{part}_1") for part in ("train", "test")})
+    shared = _with_share(_with_share(totals, by, "total_train", "train_proportions"), by, "total_test", "test_proportions")
+    tested = F.col("total_test") > 0
+    rate = F.try_divide(F.col("test_1").cast("double"), F.col("total_test").cast("double"))
+    return shared.filter("total_train > 0").select(
+        *by, F.col(score).alias("train_probability_1"), "train_0", "train_1", "total_train", "train_proportions",
+        *[F.when(tested, F.col(name)).alias(name) for name in ("test_0", "test_1", "total_test")],
+        rate.alias("test_probability_1"), F.when(tested, F.col("test_proportions")).alias("test_proportions"),
+        F.when(rate == 0, F.lit(0.0)).otherwise(F.col(score) / rate * F.lit(100.0)).alias("train_vs_test"))
+
+
 PROFILE_COLUMNS = ["train_probability_1", "train_0", "train_1", "total_train", "train_proportions"]
 
 

@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewise.operators import evaluation as ev
-from scorewise.session import work_dir
 
 FEATURES = ["age", "length_of_stay", "prior_visits", "lab_glucose", "lab_creatinine", "is_emergency",
             "charge_amount"]
@@ -250,8 +249,7 @@ def grid_search(rows: DataFrame, candidates: Sequence[Candidate], fold_col: str
     """
     family = candidates[0].family
     if family == "gradient_boosting":
-        return _boosting_search(rows, candidates, fold_col, k, parallelism,
-                                work_dir(rows.sparkSession, "boosting_search"))
+        return _boosting_search(rows, candidates, fold_col, k, parallelism)
     n_rows = rows.count()
     base = family_pipeline(family, candidates[0].params, n_rows=n_rows)
     clf = base.getStages()[-1]
@@ -270,64 +268,30 @@ def grid_search(rows: DataFrame, candidates: Sequence[Candidate], fold_col: str
     return SearchResult(family, list(candidates), metrics, candidates[best_i], fitted.bestModel)
 
 
-def _tree_sql(nodes: dict, weight: float) -> str:
-    """SQL for one regression tree's weighted output on the feature array ``__x``."""
-    size = max(nodes) + 1
-    feat, thr, left, right, out = (["0"] * size, ["CAST(0 AS DOUBLE)"] * size, ["-1"] * size, ["-1"] * size,
-                                   ["CAST(0 AS DOUBLE)"] * size)
-    depth, stack = 0, [(0, 0)]
-    while stack:
-        nid, level = stack.pop()
-        depth = max(depth, level)
-        n = nodes[nid]
-        out[nid] = f"CAST({float(n['prediction']) * weight!r} AS DOUBLE)"
-        if n["leftChild"] >= 0:
-            feat[nid] = str(int(n["featureIndex"]) + 1)
-            thr[nid] = f"CAST({float(n['leftCategoriesOrThreshold'][0])!r} AS DOUBLE)"
-            left[nid], right[nid] = str(int(n["leftChild"])), str(int(n["rightChild"]))
-            stack += [(n["leftChild"], level + 1), (n["rightChild"], level + 1)]
-    arr = {k: "array(" + ", ".join(v) + ")" for k, v in
-           {"f": feat, "t": thr, "l": left, "r": right, "o": out}.items()}
-    if depth == 0:
-        return f"element_at({arr['o']}, 1)"
-    walk = (f"aggregate(sequence(1, {depth}), 0, (n, i) -> CASE WHEN {arr['l']}[n] = -1 THEN n "
-            f"WHEN element_at(__x, {arr['f']}[n]) <= {arr['t']}[n] THEN {arr['l']}[n] ELSE {arr['r']}[n] END)")
-    return f"element_at({arr['o']}, {walk} + 1)"
-
-
-def boosted_prefix_accuracy(model: PipelineModel, rows: DataFrame, tree_counts: Sequence[int],
-                            scratch: str) -> dict[int, float]:
+def boosted_prefix_accuracy(model: PipelineModel, rows: DataFrame, tree_counts: Sequence[int]) -> dict[int, float]:
     """Accuracy on ``rows`` of a fitted boosted pipeline cut to its first ``n`` trees, for each n.
 
     Boosting adds one tree per round, so the model of ``n`` rounds is the first ``n`` trees of a
-    longer run with the same settings. The fitted trees are read back from the saved model (a
-    model is bounded by its trees, not by the data), laid out as literal arrays and evaluated on
-    every row in one projection; a row is predicted 1 when its margin is above 0.
+    longer run with the same settings. Every tree predicts in the same pass over the rows; a row is
+    predicted 1 when the weighted sum of its first ``n`` predictions is above 0.
     """
-    spark = rows.sparkSession
     boosted = model.stages[-1]
-    boosted.write().overwrite().save(scratch)
-    nodes = spark.read.parquet(f"{scratch}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold").collect()
-    trees: dict[int, dict[int, object]] = {}
-    for r in nodes:                                # one fitted model: its trees' nodes only
-        trees.setdefault(r["treeID"], {})[r["id"]] = r
-    weights = list(boosted.treeWeights)
-    values = "array(" + ", ".join(_tree_sql(trees[t], weights[t]) for t in sorted(trees)) + ")"
-    prepared = PipelineModel(stages=model.stages[:-1]).transform(rows)
-    scored = prepared.select(F.col("label"), vector_to_array(F.col("features")).alias("__x")).select(
-        "label", F.expr(values).alias("__v"))
+    scored = PipelineModel(stages=model.stages[:-1]).transform(rows).select("label", boosted.getFeaturesCol())
+    weighted = []
+    for i, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights)):
+        scored = tree.setFeaturesCol(boosted.getFeaturesCol()).setPredictionCol(f"_tree{i}").transform(scored)
+        weighted.append(F.col(f"_tree{i}") * F.lit(float(weight)))
+    scored = scored.select("label", F.array(*weighted).alias("_votes"))
     aggs = []
     for n in tree_counts:
-        margin = F.expr(f"aggregate(slice(__v, 1, {int(n)}), CAST(0 AS DOUBLE), (a, v) -> a + v)")
+        margin = F.aggregate(F.slice("_votes", 1, int(n)), F.lit(0.0), lambda total, vote: total + vote)
         aggs.append(F.avg(((margin > 0) == (F.col("label") == 1)).cast("double")).alias(f"n{int(n)}"))
     row = scored.agg(*aggs).first()
     return {int(n): float(row[f"n{int(n)}"]) for n in tree_counts}
 
 
 def _boosting_search(rows: DataFrame, candidates: Sequence[Candidate], fold_col: str, k: int,
-                     parallelism: int, scratch: str) -> SearchResult:
+                     parallelism: int) -> SearchResult:
     """Grid search for boosting: one fit per (other settings, fold) at the largest round count."""
     groups: dict[tuple, list[Candidate]] = {}
     for c in candidates:
@@ -336,16 +300,16 @@ def _boosting_search(rows: DataFrame, candidates: Sequence[Candidate], fold_col:
     rounds = {c.number: int(c.params.get("n_estimators", 50)) for c in candidates}
     tasks = [(members, fold) for members in groups.values() for fold in range(k)]
 
-    def run(members, fold, tag):
+    def run(members, fold):
         longest = max(members, key=lambda c: rounds[c.number])
         model = family_pipeline("gradient_boosting", longest.params).fit(rows.filter(F.col(fold_col) != fold))
         acc = boosted_prefix_accuracy(model, rows.filter(F.col(fold_col) == fold),
-                                      sorted({rounds[c.number] for c in members}), f"{scratch}/{tag}")
+                                      sorted({rounds[c.number] for c in members}))
         return {c.number: acc[rounds[c.number]] for c in members}
 
     # each boosting round is a handful of small jobs, so the fits wait on job latency rather
     # than on executors: run them all at once (up to twice the usual number of threads)
-    results = in_parallel([(lambda m=m, f=f, i=i: run(m, f, i)) for i, (m, f) in enumerate(tasks)],
+    results = in_parallel([(lambda m=m, f=f: run(m, f)) for m, f in tasks],
                            max(parallelism, min(len(tasks), 2 * FIT_THREADS)))
     per_candidate: dict[int, float] = {c.number: 0.0 for c in candidates}
     for accs in results:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.operators import evaluation as ev
-from scorewise.operators.leaves import leaf_comparison, leaf_outcomes, leaf_profile
-from scorewise.operators.ranking import broadcast_if_small, join_on_keys
+from scorewise.operators.leaves import leaf_outcomes, leaf_profile, leaf_split_comparison
+from scorewise.operators.ranking import broadcast_if_small, checkpoint_reliably, join_on_keys
 from scorewise.tables import SCORE_GROUP, read_table, usable_scores
 
 THRESHOLDS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -136,7 +136,7 @@ def model_results_union(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_classifier(spark: SparkSession, folder: str, model_name: str = "gbt_v3") -> DataFrame:
     """Train and test ROC points of one stored-score model, each carrying its split's AUC."""
     usable = _usable(spark, folder).filter((F.col("model_name") == model_name) & F.col("split").isin("train", "test"))
-    table = ev.roc_table(usable, ["split"]).cache()
+    table = ev.roc_table(usable, ["split"])
     auc = ev.auc_from_roc_table(table, ["split"]).select("split", "auc")
     points = ev.roc_points(table, ["split"])
     return join_on_keys(points, auc, ["split"], "left").select("split", "threshold", "fpr", "tpr", "auc")
@@ -210,7 +210,7 @@ def approx_roc_auc(spark: SparkSession, folder: str, cells: int = 10000, max_err
         *SCORE_GROUP, "positives", "negatives",
         F.when(pq > 0, F.col("_u") / pq).alias("auc"),
         F.when(pq > 0, F.coalesce(F.col("_mixed"), F.lit(0.0)) / (F.lit(2.0) * pq)).alias("error_bound"))
-    approx = approx.cache()
+    approx = checkpoint_reliably(approx)                                 # one row per group
     loose = approx.filter(F.col("error_bound") > max_error).select(*SCORE_GROUP)
     if loose.limit(1).count() == 0:
         return approx.select(*SCORE_GROUP, "positives", "negatives", "auc")
@@ -234,7 +234,4 @@ def leaf_outcomes_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaf_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's training leaves against the observed test rate per leaf."""
-    usable = _usable(spark, folder)
-    profile = leaf_profile(usable.filter(F.col("split") == "train"), ["model_name"])
-    outcomes = leaf_outcomes(usable.filter(F.col("split") == "test"), ["model_name"])
-    return leaf_comparison(profile, outcomes, ["model_name"])
+    return leaf_split_comparison(_usable(spark, folder), ["model_name"])

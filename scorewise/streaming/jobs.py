@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorewise.operators.evaluation import complete_confusion
 from scorewise.operators.trees import score_with_trees
+from scorewise.sources.files import folder_exists
 from scorewise.tables import usable_condition
 
 log = logging.getLogger(__name__)
@@ -52,37 +53,31 @@ def start_append(df: DataFrame, sink_dir: str, checkpoint_dir: str, available_no
     return writer.start(sink_dir)
 
 
+def finish(query: StreamingQuery, timeout_s: float) -> None:
+    """Wait until a query has taken in all that was there; stop it and raise if that takes longer.
+
+    What it wrote so far stays, and a restart with the same checkpoint goes on from there.
+    """
+    if not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_s:g} seconds; its output is incomplete")
+
+
 def landing_stream(spark: SparkSession, source_dir: str, schema: T.StructType | str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw-layer form of an arriving extract: rows unchanged, decimals as doubles."""
     return decimals_as_doubles(read_folder_stream(spark, source_dir, schema, max_files_per_trigger))
 
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def prefer_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on executor disk) unless a provider was chosen explicitly.
-
-    The set of seen stay ids grows with the data; the default provider holds it all in
-    executor memory. The provider is recorded in a query's checkpoint on its first run.
-    """
-    current = spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE)
-    if current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-
-
 def score_stream(stays: DataFrame, nodes: DataFrame, features: Sequence[str], id_col: str = "encounter_id") -> DataFrame:
     """Score each distinct arriving stay once with every stored tree.
 
     Repeated stays are dropped with streaming deduplication on ``id_col`` (the key set lives in
-    the RocksDB state store, partitioned across executors); the trees are compiled into column
+    the state store, partitioned across executors; sessions made by :func:`scorewise.session.local_session`
+    keep it in RocksDB on disk, as a cluster's should); the trees are compiled into column
     expressions (see :func:`scorewise.operators.trees.score_with_trees`), so scoring adds no
     shuffle of the stay rows.
     """
-    prefer_disk_backed_state(stays.sparkSession)
     distinct = stays.select(id_col, *features).dropDuplicates([id_col])
     return score_with_trees(distinct, nodes, features, id_col)
 
@@ -104,6 +99,8 @@ def start_partial_counts(df: DataFrame, keys: Sequence[str | Column], aggs: Sequ
 
 def read_partials(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """All partial counts written so far (empty before the first batch)."""
+    if not folder_exists(spark, sink_dir):
+        return spark.createDataFrame([], schema + ", batch_id long")
     return spark.read.schema(schema + ", batch_id long").parquet(sink_dir)
 
 
