@@ -6,7 +6,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +32,18 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
 
 
+class Remembered(dict):
+    """A table that computes what it lacks, and keeps it."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._compute(key)
+        return value
+
+
 class TokenBytes:
     """Encodes texts with a tokenizers file, remembering the ids of short units.
 
@@ -45,42 +57,31 @@ class TokenBytes:
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._letters = byte_letters()
-        self._known: dict[str, bytes] = {}  # words and what follows them in a unit
-        self._later: dict[str, bytes] = {}  # whole units, written without the blank before them
-
-    def _word(self, word: str) -> bytes:
-        ids = self._known.get(word)
-        if ids is None:
-            written = word.encode().decode("latin-1").translate(self._letters)
-            ids = array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
-            self._known[word] = ids
-        return ids
-
-    def _unit(self, unit: str) -> bytes:
+        self._words = Remembered(self._encode_word)
+        self._ends = Remembered(self._encode_unit)  # what follows the word in a unit
+        self._units = Remembered(lambda unit: self._encode_unit(" " + unit))
+
+    def _encode_word(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self._letters)
+        return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
+
+    def _encode_unit(self, unit: str) -> bytes:
         word = WORD.match(unit)
         if word is None:
             return array("I", self._tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
-        rest = unit[word.end():]
-        ids = self._word(word[0])
-        if rest:
-            found = self._known.get(rest)
-            if found is None:
-                found = self._known[rest] = self._unit(rest)
-            ids += found
-        return ids
+        if word.end() == len(unit):
+            return self._words[unit]
+        return self._words[word[0]] + self._ends[unit[word.end():]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         out = []
         for text in texts:
-            if len(self._known) + len(self._later) > CACHED_UNITS:
-                self._known.clear()
-                self._later.clear()
+            if len(self._words) + len(self._ends) + len(self._units) > CACHED_UNITS:
+                for known in (self._words, self._ends, self._units):
+                    known.clear()
             first, *rest = UNIT.split(text) if LONE_BLANK.search(text) else text.split(" ")
-            later = self._later
-            for unit in set(rest).difference(later):
-                later[unit] = self._unit(" " + unit)
-            out.append(self._unit(first) + b"".join(map(later.__getitem__, rest)))
+            out.append(self._encode_unit(first) + b"".join(map(self._units.__getitem__, rest)))
         return out
 
 
