@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scorewise.llm import ship_package
 
-CACHED_UNITS = 1_600_000
+CACHED_UNITS = 2_000_000
 #: A byte-level tokenizer never joins a blank to what stands before it, if a word follows.
 UNIT = re.compile(r" (?=\S)")
 LONE_BLANK = re.compile(r" (?:\s|\Z)")
@@ -70,8 +70,9 @@ class TokenBytes:
         if word is None:
             return array("I", self._tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
         if word.end() == len(unit):
-            return self._words[unit]
-        return self._words[word[0]] + self._ends[unit[word.end():]]
+            return self._encode_word(unit)  # the caller keeps it as a unit
+        ids = self._units.get(word[0][1:]) if unit[0] == " " else None
+        return (ids or self._words[word[0]]) + self._ends[unit[word.end():]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
