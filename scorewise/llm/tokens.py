@@ -126,7 +126,7 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, id_column:
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, "doc_id long, part long, offset long, n_tokens long, tokens array<int>")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true")
-     .option("orc.row.index.stride", 1000).option("orc.stripe.size", 16 << 20).option("compression", "zstd").orc(path))
+     .option("orc.row.index.stride", 1000).option("orc.stripe.size", 16 << 20).option("compression", "lz4").orc(path))
 
 
 def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
