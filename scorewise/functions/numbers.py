@@ -9,6 +9,7 @@ integer rounding compares the exact double with precomputed bounds instead.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -30,6 +31,11 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for an expression that names a costly ``value`` several times."""
+    return F.transform(F.array(value), use)[0]
+
+
 def large_digits(x: Column) -> Column:
     """Every digit of a double of at least 2**63 in magnitude, without its sign.
 
@@ -134,12 +140,13 @@ def separated(x: Column, places: Column) -> Column:
     Digits are grouped by three with single spaces and '-' is written for a negative non-zero
     result; NULL, NaN and infinite values give NULL.
     """
-    digits = truncated_text(F.abs(x))
-    last = F.right(digits, F.lit(_LAST_DIGITS))
-    rounded = rounded_integer(x, last.cast("decimal(38,0)"), places).cast("string")
-    longer = F.length(digits) > _LAST_DIGITS
-    whole = F.when(longer, F.concat(F.substring(digits, F.lit(1), F.length(digits) - _LAST_DIGITS),
-                                    F.lpad(rounded, _LAST_DIGITS, "0"))).when(rounded.isNotNull(), rounded)
+    def rounded_digits(digits: Column) -> Column:
+        last = F.right(digits, F.lit(_LAST_DIGITS)).cast("decimal(38,0)")
+        rounded = computed_once(last, lambda whole: rounded_integer(x, whole, places)).cast("string")
+        return F.when(F.length(digits) > _LAST_DIGITS, F.concat(
+            F.substring(digits, F.lit(1), F.length(digits) - _LAST_DIGITS), F.lpad(rounded, _LAST_DIGITS, "0"))).otherwise(rounded)
+
+    whole = computed_once(truncated_text(F.abs(x)), rounded_digits)
     grouped = F.reverse(F.regexp_replace(F.reverse(whole), r"(\d{3})(?=\d)", "$1 "))
     signed = F.when((x < 0) & (whole != "0"), F.concat(F.lit("-"), grouped)).otherwise(grouped)
     return F.when(is_finite(x) & places.isNotNull(), signed)
