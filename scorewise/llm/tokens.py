@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scorewise.llm import ship_package
 
-CACHED_UNITS = 2_000_000
+REMEMBERED = 400_000
 #: A byte-level tokenizer never joins a blank to what stands before it, if a word follows.
 UNIT = re.compile(r" (?=\S)")
 LONE_BLANK = re.compile(r" (?:\s|\Z)")
@@ -33,14 +33,19 @@ def byte_letters() -> dict[int, str]:
 
 
 class Remembered(dict):
-    """A table that computes what it lacks, and keeps it."""
+    """A table that computes what it lacks, and keeps it while there is room.
+
+    Frequent keys come early, so what comes after the table is full is rare.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
         self._compute = compute
 
     def __missing__(self, key: str) -> bytes:
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(self) < REMEMBERED:
+            self[key] = value
         return value
 
 
@@ -48,7 +53,7 @@ class TokenBytes:
     """Encodes texts with a tokenizers file, remembering the ids of short units.
 
     The ids are those of the whole text: units end only where such a tokenizer ends a token anyway.
-    Memory is bounded, as the units are forgotten when they become many.
+    Memory is bounded, as only so many units are remembered.
     """
 
     def __init__(self, path: str):
@@ -78,9 +83,6 @@ class TokenBytes:
         """Little-endian 32-bit ids of each text."""
         out = []
         for text in texts:
-            if len(self._words) + len(self._ends) + len(self._units) > CACHED_UNITS:
-                for known in (self._words, self._ends, self._units):
-                    known.clear()
             first, *rest = UNIT.split(text) if LONE_BLANK.search(text) else text.split(" ")
             out.append(self._encode_unit(first) + b"".join(map(self._units.__getitem__, rest)))
         return out
@@ -126,7 +128,7 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, id_column:
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, "doc_id long, part long, offset long, n_tokens long, tokens array<int>")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true")
-     .option("orc.row.index.stride", 1000).option("orc.stripe.size", 16 << 20).option("compression", "lz4").orc(path))
+     .option("orc.row.index.stride", 1000).option("orc.stripe.size", 16 << 20).option("compression", "zstd").orc(path))
 
 
 def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
