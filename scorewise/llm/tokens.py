@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from scorewise.llm import ship_package
 
 REMEMBERED = 400_000
+PIECE_BYTES = 16 << 20
 #: A byte-level tokenizer never joins a blank to what stands before it, if a word follows.
 UNIT = re.compile(r" (?=\S)")
-LONE_BLANK = re.compile(r" (?:\s|\Z)")
+#: Texts with other blanks are rare. (Written for Arrow, whose \\s knows fewer signs.)
+LONE_BLANK = r" (?:[\s\v\x1c-\x1f\x{85}\p{Z}]|\z)"
 #: It also ends a token where a word of plain letters ends before an ASCII sign or digit.
 WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+(?=[\x00-\x40\x5b-\x60\x7b-\x7f]|\Z)")
 
@@ -79,13 +82,31 @@ class TokenBytes:
         ids = self._units.get(word[0][1:]) if unit[0] == " " else None
         return (ids or self._words[word[0]]) + self._ends[unit[word.end():]]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        out = []
-        for text in texts:
-            first, *rest = UNIT.split(text) if LONE_BLANK.search(text) else text.split(" ")
-            out.append(self._encode_unit(first) + b"".join(map(self._units.__getitem__, rest)))
-        return out
+    def _encode_text(self, text: str) -> bytes:
+        first, *rest = UNIT.split(text)
+        return self._encode_unit(first) + b"".join(map(self._units.__getitem__, rest))
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
+        """32-bit ids of each text, followed by ``end_id``. A unit is looked up once however often it occurs."""
+        rows = np.arange(len(texts))
+        odd = pc.match_substring_regex(texts, LONE_BLANK)
+        pieces = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        edges = pieces.offsets.to_numpy()
+        units = pieces.flatten()
+        firsts = units.take(pa.array(edges[:-1])).to_pylist()
+        units = units.dictionary_encode()
+        known = [self._units[unit] for unit in units.dictionary.to_pylist()]
+        known += [self._encode_text(text.as_py()) if whole.as_py() else self._encode_unit(first)
+                  for text, whole, first in zip(texts, odd, firsts)]
+        known.append(np.array([end_id], "<u4").tobytes())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        table = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
+                                         pa.array(np.frombuffer(b"".join(known), "<i4")))
+        order = units.indices.to_numpy().copy()
+        order[edges[:-1]] = len(units.dictionary) + rows
+        ids = table.take(pa.array(np.insert(order, edges[1:], len(known) - 1)))
+        ends = ids.offsets.take(pa.array(edges[1:] + rows + 1))
+        return pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), ends]), ids.values)
 
 
 @lru_cache(1)
@@ -107,22 +128,23 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, id_column:
     ship_package(spark)
     spark.sparkContext.addFile(tokenizer)
     name = os.path.basename(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, offset = _encoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 500):
-                batch = whole.slice(begin, 500)
-                ids = [x + end for x in encoder.encode([x or "" for x in batch.column(1).to_pylist()])]
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-                offsets = np.concatenate(([0], np.cumsum(sizes)))
-                tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        for batch in batches:
+            texts = batch.column(1).fill_null("")
+            size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+            begin = 0
+            while begin < len(texts):
+                stop = max(begin + 1, int(np.searchsorted(size, (size[begin - 1] if begin else 0) + PIECE_BYTES, "right")))
+                tokens = encoder.encode(texts.slice(begin, stop - begin), end_id)
+                edges = tokens.offsets.to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.full(len(ids), part)), pa.array(offsets[:-1] + offset),
-                     pa.array(sizes), tokens],
+                    [batch.column(0).slice(begin, stop - begin), pa.array(np.full(len(tokens), part)),
+                     pa.array(edges[:-1] + offset), pa.array(np.diff(edges)), tokens],
                     ["doc_id", "part", "offset", "n_tokens", "tokens"])
-                offset += int(offsets[-1])
+                offset += int(edges[-1])
+                begin = stop
 
     (documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
