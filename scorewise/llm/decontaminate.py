@@ -7,7 +7,7 @@ and Myers' bit-parallel distance verifies the surroundings of each hit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import ahocorasick
@@ -95,6 +95,22 @@ def matches(text: str, items: list[Item], pieces: ahocorasick.Automaton) -> dict
     return found
 
 
+def item_groups(items: DataFrame, id_column: str, text_column: str, least_chars: int) -> list[list[tuple[int, str]]]:
+    """Ids and normalised texts of all items that are long enough, in groups of bounded size."""
+    rows = items.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).where(
+        F.length(text_column) >= least_chars)
+    groups, size = [[]], 0
+    for key, text in rows.toLocalIterator():
+        if len(text := normalise(text)) < least_chars:
+            continue
+        if size > GROUP_CHARS:
+            groups.append([])
+            size = 0
+        groups[-1].append((key, text))
+        size += len(text)
+    return groups
+
+
 def find_test_items(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     item_id_column: str = "item_id", item_text_column: str = "text", piece_chars: int = PIECE_CHARS,
                     least_chars: int = 32) -> DataFrame:
@@ -106,17 +122,7 @@ def find_test_items(documents: DataFrame, items: DataFrame, id_column: str = "do
     rows. Items go to the workers in groups of bounded size, each in a pass of its own.
     """
     ship_package(documents.sparkSession)
-    rows = items.select(F.col(item_id_column).cast("long"), F.col(item_text_column).cast("string")).where(
-        F.length(item_text_column) >= least_chars)
-    groups, size = [[]], 0
-    for key, text in rows.toLocalIterator():
-        if len(text := normalise(text)) < least_chars:
-            continue
-        if size > GROUP_CHARS:
-            groups.append([])
-            size = 0
-        groups[-1].append((key, text))
-        size += len(text)
+    groups = item_groups(items, item_id_column, item_text_column, least_chars)
 
     def search(group: list[tuple[int, str]]) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +141,25 @@ def find_test_items(documents: DataFrame, items: DataFrame, id_column: str = "do
         F.col("doc").alias(id_column), F.col("item").alias(item_id_column), "distance")
 
 
-def remove_contaminated(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", **options: object) -> DataFrame:
-    """Documents that hold no test item, with their columns; null ids stay only if their match is unknown."""
-    found = find_test_items(documents, items, id_column, **options).select(F.col(id_column).alias("_found")).distinct()
-    return documents.join(found, documents[id_column].cast("long") == F.col("_found"), "left_anti")
+def remove_contaminated(documents: DataFrame, items: DataFrame, text_column: str = "text", item_id_column: str = "item_id",
+                        item_text_column: str = "text", piece_chars: int = PIECE_CHARS, least_chars: int = 32) -> DataFrame:
+    """Documents that hold no test item (see ``find_test_items``), with their columns.
+
+    Every row is judged by its own text, whatever its id.
+    """
+    ship_package(documents.sparkSession)
+    place = documents.columns.index(text_column)
+
+    def without(group: list[tuple[int, str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = [Item(key, text, piece_chars) for key, text in group]
+            pieces = _automaton(known)
+            for batch in batches:
+                clean = [not matches(normalise(text.as_py()), known, pieces) for text in batch.column(place)]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        return keep
+
+    for group in filter(None, item_groups(items, item_id_column, item_text_column, least_chars)):
+        documents = documents.mapInArrow(without(group), documents.schema)
+    return documents

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewise.llm import ship_package
@@ -39,17 +39,24 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle: int) -> DataFrame:
-    """``id, fingerprint`` (a signed long of the same bits) of every document."""
+    """``id, row, fingerprint`` (a signed long of the same bits) of every document; see ``row_key``."""
     ship_package(documents.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = batch.column(1).cast(pa.binary())
+            text = batch.column(2).cast(pa.binary())
             prints = np.fromiter((fingerprint(x.as_py() or b"", shingle) for x in text), np.uint64, len(text))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
+                                             ["id", "row", "fingerprint"])
 
-    return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string"))
-            .mapInArrow(compute, "id long, fingerprint long"))
+    return (documents.select(F.col(id_column).cast("long").alias("id"), row_key(id_column, text_column).alias("row"),
+                             F.col(text_column).cast("string"))
+            .mapInArrow(compute, "id long, row long, fingerprint long"))
+
+
+def row_key(id_column: str, text_column: str) -> Column:
+    """Tells apart rows that repeat an id with another text."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -120,6 +127,20 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def grouped_fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle: int, radius: int) -> DataFrame:
+    """``id, row, fingerprint`` of every document and ``first``, the smallest id (nulls last) and row of its group."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    prints = fingerprints(documents, id_column, text_column, shingle).checkpoint()
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    distinct = prints.groupBy("fingerprint").agg(F.min(place).alias("first")).checkpoint()
+    roots = connected_components(linked_fingerprints(distinct.select("fingerprint"), radius))
+    rooted = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    least = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    groups = rooted.join(least, "root").select(F.col("fingerprint").alias("of"), F.col("least").alias("first"))
+    return prints.join(groups, F.col("fingerprint") == F.col("of")).drop("of")
+
+
 def simhash_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3,
                    radius: int = 2) -> DataFrame:
     """Fingerprint and group of every document: ``id_column, fingerprint, component_id``.
@@ -130,13 +151,28 @@ def simhash_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     over links. ``fingerprint`` has 16 lower-case hex digits. Null ids belong to groups but name one
     only if it has no other id. Repeated rows stay.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    prints = fingerprints(documents, id_column, text_column, shingle).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
-    roots = connected_components(linked_fingerprints(distinct.select("fingerprint"), radius))
-    rooted = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select(F.col("fingerprint").alias("of"), "component_id")
-    return prints.join(groups, F.col("fingerprint") == F.col("of")).select(
-        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = grouped_fingerprints(documents, id_column, text_column, shingle, radius)
+    return groups.select(F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         F.col("first.id").alias("component_id"))
+
+
+def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3,
+                       radius: int = 2) -> DataFrame:
+    """One document of each group of ``simhash_groups``, with its columns: that with the smallest id.
+
+    Null ids come last. Rows that repeat an id with another text are judged by their own text, and of rows that
+    repeat both, one stays.
+    """
+    groups = grouped_fingerprints(documents, id_column, text_column, shingle, radius)
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("row") == F.col("first.row"))
+
+    def rows_in(keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(F.col("id").alias("_key_id"), F.col("row").alias("_key_row"))
+        same = (row_key(id_column, text_column) == F.col("_key_row")) & F.col(id_column).cast("long").eqNullSafe(F.col("_key_id"))
+        return documents.join(keys, same, how)
+
+    repeated = groups.where(stays).groupBy("id", "row").count().where("count > 1").checkpoint()
+    if repeated.isEmpty():
+        return rows_in(groups.where(~stays), "left_anti")
+    gone = groups.where(~stays).select("id", "row").unionByName(repeated.select("id", "row"))
+    return rows_in(gone, "left_anti").unionByName(rows_in(repeated, "left_semi").dropDuplicates([id_column, text_column]))

@@ -113,6 +113,16 @@ def test_edited_items_are_found_with_their_distance():
         assert found == ({0: expected} if expected <= item.budget else {})
 
 
+def test_one_document_of_each_group_stays_also_where_ids_repeat(spark):
+    rows = [(1, "the cat sat on the mat", "x"), (2, "The cat sat on the mat", "y"), (2, "a quite different text of its own", "z"),
+            (2, "a quite different text of its own", "z"), (3, None, "n"), (4, "", "e"), (None, "nobody knows who wrote this", "u")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(frame).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
+    assert simhash.keep_one_per_group(frame.where("id in ('x', 'y', 'e')")).count() == 2
+    assert simhash.keep_one_per_group(frame.limit(0)).count() == 0
+
+
 def test_decontamination_leaves_clean_and_odd_documents(spark):
     item = "which of these invented words names the river that runs through the old town"
     rows = documents(7) + [(9001, f"intro {item.upper()} outro", *[None] * 5), (9002, item.replace("river", "rover"), *[None] * 5)]
@@ -121,6 +131,9 @@ def test_decontamination_leaves_clean_and_odd_documents(spark):
     found = decontaminate.find_test_items(frame, items).distinct().collect()
     assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(9001, 1, 0), (9002, 1, 1)]
     assert decontaminate.remove_contaminated(frame, items).count() == len(rows) - 2
+    same_id = spark.createDataFrame([(5, item, 0), (5, "clean", 1), (None, item, 2), (None, None, 3)], "doc_id long, text string, doc int")
+    assert sorted(r.doc for r in decontaminate.remove_contaminated(same_id, items).collect()) == [1, 3]
+    assert decontaminate.remove_contaminated(same_id, items.limit(0)).count() == 4
     assert decontaminate.find_test_items(frame, items.limit(0)).count() == 0
     assert decontaminate.find_test_items(frame.limit(0), items).count() == 0
 
