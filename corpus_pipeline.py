@@ -21,10 +21,8 @@ def screen_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def thin_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.simhash_groups(docs, shingle=3, radius=2)
-    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """One document of each group of near copies, that with the smallest id."""
+    return simhash.keep_one_per_group(docs, shingle=3, radius=2)
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
