@@ -1,13 +1,15 @@
-"""Remove blocks of lines that stand elsewhere, cut where the content says so.
+"""Remove blocks of lines that stand elsewhere, wherever they begin and whatever surrounds them.
 
-A rolling hash over the hashes of the last lines decides where a chunk ends, so a block of lines that
-is copied between other lines is cut at the same places. Chunks of several lines that occur more than
-once in the corpus are compared byte by byte, and all but the first occurrence go.
+Every block of two or more lines is a chain of pairs of neighbouring lines, so it is enough to know which
+pairs occur more than once in the corpus. Pairs are compared by cryptographic digests of 128 bits, which
+are much shorter than the lines, and all but the first occurrence go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,83 +18,54 @@ from pyspark.sql import functions as F
 
 from scorewise.llm import exchange
 from scorewise.llm.exchange import Packed, Strings, Verdict
-from scorewise.llm.slices import SliceHasher, mix
 
-ROLLING_LINES = 2
-PIECE_BYTES = 1 << 20
+DIGEST_BYTES = 16
 
 
-def chunk_ends(data: bytes, start: np.ndarray, stop: np.ndarray, text: np.ndarray, divisor: int) -> np.ndarray:
-    """Whether a chunk ends after each line: by the hashes of the last lines, or at the end of its text."""
-    lines = SliceHasher(data).hashes(start, stop)
-    rolling = lines.copy()
-    for back in range(1, ROLLING_LINES):
-        rolling *= np.uint64(0x9E3779B97F4A7C15)
-        rolling[back:] += lines[:-back] * (text[back:] == text[:-back]).astype(np.uint64)
-    return (mix(rolling) % np.uint64(divisor) == 0) | np.append(np.diff(text) != 0, True)
-
-
-def cut_chunks(divisor: int, buckets: int):
-    """Cutter of content-defined chunks with at least two lines."""
+def cut_pairs(buckets: int):
+    """Cutter of all pairs of neighbouring lines, as digests."""
 
     def cut(texts: list[bytes]) -> Strings:
-        parts, begin, size = [], 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= PIECE_BYTES or end == len(texts):
-                parts.append((begin, cut_piece(texts[begin:end])))
-                begin, size = end, 0
-        return Strings(np.concatenate([first + part.document for first, part in parts]),
-                       *[np.concatenate([getattr(part, name) for _, part in parts]) for name in ("start", "bucket")],
-                       [s for _, part in parts for s in part.text])
-
-    def cut_piece(texts: list[bytes]) -> Strings:
-        data = b"\n".join(texts)
-        breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
-        start, stop = np.concatenate(([0], breaks + 1)), np.append(breaks, len(data))
-        lengths = np.fromiter((t.count(b"\n") + 1 for t in texts), np.int64, len(texts))
-        text = np.repeat(np.arange(len(texts)), lengths)
-        ends = np.flatnonzero(chunk_ends(data, start, stop, text, divisor))
-        begins = np.concatenate(([0], ends[:-1] + 1))
-        several = ends > begins
-        begins, ends = begins[several], ends[several]
-        bucket = (SliceHasher(data).hashes(start[begins], stop[ends]) % np.uint64(buckets)).astype(np.int64)
-        return Strings(text[begins], begins - (np.cumsum(lengths) - lengths)[text[begins]], bucket,
-                       [data[a:b] for a, b in zip(start[begins].tolist(), stop[ends].tolist())])
+        found = [[blake2b(b"%b\n%b" % pair, digest_size=DIGEST_BYTES).digest() for pair in pairwise(text.split(b"\n"))]
+                 for text in texts]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        digests = [digest for pairs in found for digest in pairs]
+        place = np.arange(len(digests)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        bucket = np.frombuffer(b"".join(digests), np.uint64)[::DIGEST_BYTES // 8] % np.uint64(buckets)
+        return Strings(np.repeat(np.arange(len(texts)), sizes), place, bucket.astype(np.int64), digests)
 
     return cut
 
 
-def judge_chunks(rows: list[Packed]) -> list[Verdict]:
-    """Equal chunks keep only the first by id and line; equality is that of their bytes."""
+def judge_pairs(rows: list[Packed]) -> list[Verdict]:
+    """Equal pairs keep only the first by id and line."""
     keeper: dict[bytes, tuple[int, int]] = {}
     total: dict[bytes, int] = {}
     for row in rows:
-        for chunk, place, count in zip(row.strings, zip(row.first_id.tolist(), row.first_start.tolist()),
-                                       row.count.tolist()):
-            keeper[chunk] = min(keeper.get(chunk, place), place)
-            total[chunk] = total.get(chunk, 0) + count
+        for pair, place, count in zip(row.strings, zip(row.first_id.tolist(), row.first_start.tolist()),
+                                      row.count.tolist()):
+            keeper[pair] = min(keeper.get(pair, place), place)
+            total[pair] = total.get(pair, 0) + count
     out = []
     for row in rows:
-        repeated = [(o, c.count(b"\n") + 1, *keeper[c]) for o, c in zip(row.ordinal.tolist(), row.strings) if total[c] > 1]
-        ordinal, size, first, line = np.array(repeated, np.int64).reshape(-1, 4).T
-        out.append(Verdict(ordinal, np.zeros(len(ordinal), np.int64), size, first, line))
+        repeated = [(o, *keeper[pair]) for o, pair in zip(row.ordinal.tolist(), row.strings) if total[pair] > 1]
+        ordinal, first, line = np.array(repeated, np.int64).reshape(-1, 3).T
+        out.append(Verdict(ordinal, np.zeros(len(ordinal), np.int64), np.full(len(ordinal), 2), first, line))
     return out
 
 
-def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          divisor: int = 4) -> DataFrame:
-    """Documents without chunks of two or more lines that an earlier place in the corpus holds.
+def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Documents without the blocks of two or more lines that an earlier place in the corpus holds.
 
-    Lines end at ``\\n``; on average a chunk ends after ``divisor`` lines. The place with the smallest id,
-    then the smallest line number, keeps its chunk. Adds ``n_lines``, ``n_removed`` (lines) and
-    ``kept_text``, replacing columns of those names. A null text counts as one empty line, null ids
-    come last, and rows that repeat an id keep the chunks they share. The table must be stored or
-    checkpointed.
+    Lines end at ``\\n``. The place with the smallest id, then the smallest line number, keeps its block. Places
+    may overlap, so of one line many times in a row a single one stays. Every line that goes has an equal one that
+    stays. Adds ``n_lines``, ``n_removed`` (lines) and ``kept_text``, replacing columns of those names. A null text
+    counts as one empty line, null ids come last, and rows that repeat an id keep the blocks they share. The
+    table must be stored or checkpointed.
     """
     texts = exchange.keyed(documents, id_column, text_column)
     _, size = exchange.corpus_size(texts)
-    spans = exchange.repeated_spans(texts, cut_chunks(divisor, max(1, size // exchange.BUCKET_BYTES)), judge_chunks)
+    spans = exchange.repeated_spans(texts, cut_pairs(max(1, size // exchange.BUCKET_BYTES)), judge_pairs)
     names = [c for c in documents.columns if c not in ("n_lines", "n_removed", "kept_text")]
     joined = exchange.with_spans(documents.select(names), spans, id_column, text_column)
     where = {name: i for i, name in enumerate(joined.columns)}

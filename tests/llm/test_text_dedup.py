@@ -46,21 +46,15 @@ def plain_bytes(rows, window):
     return out
 
 
-def plain_chunks(rows, divisor):
+def plain_lines(rows):
     seen, out = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
-        data = (text or "").encode()
-        parts = data.split(b"\n")
-        stop = np.cumsum([len(p) + 1 for p in parts]) - 1
-        start = stop - [len(p) for p in parts]
-        begin, kept = 0, []
-        for end in np.flatnonzero(lines.chunk_ends(data, start, stop, np.zeros(len(parts), int), divisor)):
-            chunk = tuple(parts[begin:end + 1])
-            if len(chunk) == 1 or chunk not in seen:
-                kept += chunk
-            seen.add(chunk)
-            begin = end + 1
-        out[i] = len(parts), len(parts) - len(kept), b"\n".join(kept).decode()
+        parts, gone = (text or "").split("\n"), set()
+        for k, pair in enumerate(zip(parts, parts[1:])):
+            if pair in seen:
+                gone |= {k, k + 1}
+            seen.add(pair)
+        out[i] = len(parts), len(gone), "\n".join(p for k, p in enumerate(parts) if k not in gone)
     return out
 
 
@@ -86,10 +80,23 @@ def test_line_blocks_match_a_plain_version(spark):
     rows = documents(3)
     kept = lines.remove_repeated_lines(spark.createDataFrame(rows, COLUMNS).repartition(3).checkpoint())
     got = {r.doc_id: (r.n_lines, r.n_removed, r.kept_text) for r in kept.collect()}
-    assert got == plain_chunks(rows, 4)
+    assert got == plain_lines(rows)
     assert sum(x[1] for x in got.values()) > 20
 
 
+def test_short_blocks_go_whatever_stands_around_them(spark):
+    rows = []
+    for size in range(2, 7):
+        block = [f"line {k} of a block of {size}" for k in range(size)]
+        for copy in range(10):
+            own = [f"line {k} of text {copy} around {size}" for k in range(8)]
+            rows.append((100 * size + copy, "\n".join(own[:copy % 8] + block + own[copy % 8:]), size))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, size int").repartition(3).checkpoint()
+    for r in lines.remove_repeated_lines(frame).collect():
+        assert r.n_removed == (r.size if r.doc_id % 100 else 0)
+        assert "block" not in r.kept_text or r.doc_id % 100 == 0
+
+
 @pytest.mark.parametrize("operator", [substrings.remove_repeated_windows, suffixes.remove_repeated_bytes, lines.remove_repeated_lines])
 def test_empty_table_and_repeated_or_missing_ids(spark, operator):
     assert operator(spark.createDataFrame([], COLUMNS)).count() == 0
