@@ -19,6 +19,7 @@ from scorewise.llm import ship_package
 from scorewise.session import ensure_checkpoint_dir
 
 FEATURES = 2048
+LEAST_TEXTS = 50
 
 
 def text_features(texts: list[bytes]) -> np.ndarray:
@@ -45,11 +46,17 @@ class DomainClassifier:
 
 def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: str = "domain", rows: int = 5000,
                 passes: int = 300) -> DomainClassifier:
-    """Learn domains from at most ``rows`` labelled texts; rows without a domain are left out."""
+    """Learn all domains of a labelled table; rows without a domain are left out.
+
+    The domains and their shares come from all rows. Texts are learned from a sample of about ``rows``, drawn
+    evenly from the domains, with ``LEAST_TEXTS`` of each domain at least, or all it has.
+    """
     ship_package(labelled.sparkSession)
     known = labelled.where(F.col(domain_column).isNotNull()).select(
         F.col(text_column).cast("string").alias("text"), F.col(domain_column).cast("string").alias("domain"))
-    count = known.count()
+    counts = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
+    domains = sorted(counts) or ["all"]
+    texts = max(LEAST_TEXTS, rows // len(domains))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,12 +64,14 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in text_features(texts)], pa.binary()), batch.column(1)],
                                              ["features", "domain"])
 
-    sample = known.sample(min(1.0, 0.9 * rows / max(count, 1)), 3).limit(rows).mapInArrow(
+    sample = known.sampleBy("domain", {domain: min(1.0, texts / count) for domain, count in counts.items()}, 3).mapInArrow(
         features, "features binary, domain string").toPandas()
-    domains = sorted(set(sample["domain"])) or ["all"]
-    label = np.array([domains.index(x) for x in sample["domain"]], np.int64)
+    number = {domain: i for i, domain in enumerate(domains)}
+    label = np.array([number[x] for x in sample["domain"]], np.int64)
     share = np.log((np.bincount(label, minlength=len(domains)) + 0.5) / (len(label) + 0.5 * len(domains)))
-    model = DomainClassifier(domains, np.zeros((FEATURES, len(domains))), share)
+    total = np.array([counts.get(domain, 1) for domain in domains], float)
+    prior = np.log(total / total.sum())
+    model = DomainClassifier(domains, np.zeros((FEATURES, len(domains))), prior)
     if len(label):
         inputs = np.stack([np.frombuffer(x, np.float32) for x in sample["features"]])
         wanted, factors, ahead = np.eye(len(domains))[label], np.zeros((FEATURES, len(domains))), np.zeros((FEATURES, len(domains)))
@@ -71,7 +80,7 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
             slope = inputs.T @ (wanted - model.posteriors(inputs)).astype(np.float32) / len(label) - 1e-5 * ahead
             previous, factors = factors, ahead + 2.0 * slope
             ahead = factors + step / (step + 3) * (factors - previous)
-        model = DomainClassifier(domains, factors, share)
+        model = DomainClassifier(domains, factors, prior)
     return model
 
 
@@ -140,11 +149,13 @@ def mixing_rates(documents: DataFrame, model: DomainClassifier, id_column: str =
                  targets: dict[str, float] | None = None, temper: float = 0.7) -> DataFrame:
     """Rate of every document: ``id_column, tokens, domain, posterior, rate``.
 
-    ``targets`` gives each domain of the model its share of tokens; without it, shares are the present ones to
-    the power ``temper``, which lifts small domains. The total is the smallest that takes tokens from no domain
+    ``targets`` gives each domain of the model its share of tokens, none to those it leaves out, and must not name
+    others; without it, shares are the present ones to the power ``temper``, which lifts small domains. The total is the smallest that takes tokens from no domain
     with a target above zero, and one per cent more. Texts without words have no tokens and the rate of a
     document of average domains; null ids and repeated rows get rates like any other row.
     """
+    if unknown := sorted(set(targets or ()) - set(model.domains)):
+        raise ValueError(f"the model does not know these target domains: {', '.join(unknown)}")
     ship_package(documents.sparkSession)
     ensure_checkpoint_dir(documents.sparkSession)
     members = memberships(documents, model, id_column, text_column).checkpoint()

@@ -179,3 +179,16 @@ def test_mixing_meets_targets_with_rates_of_zero_or_more(spark):
     assert mixing.mixing_rates(frame.limit(0), model).count() == 0
     uses = rates.select(F.avg(mixing.copies_for(F.lit(1.3), "doc_id"))).first()[0]
     assert 1.2 < uses < 1.4
+
+
+def test_a_rare_domain_is_learned_and_an_unknown_target_is_an_error(spark):
+    rng = random.Random(10)
+    rows = [(i, " ".join("".join(rng.choices("fghij" if i % 1000 == 7 else "abcde", k=5)) for _ in range(30)), "rare" if i % 1000 == 7 else "common")
+            for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.fit_domains(frame, rows=100)
+    assert model.domains == ["common", "rare"]
+    rates = mixing.mixing_rates(frame.drop("domain"), model, targets={"common": 0.9, "rare": 0.1})
+    assert sorted(r.doc_id for r in rates.where("domain = 'rare'").collect()) == [7, 1007, 2007, 3007]
+    with pytest.raises(ValueError, match="other"):
+        mixing.mixing_rates(frame, model, targets={"common": 0.5, "other": 0.5})
