@@ -8,14 +8,16 @@ gradient needs only the totals over all documents, and a document's rate follows
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewise.llm import ship_package
+from scorewise.llm import ship_package, tokens
 from scorewise.session import ensure_checkpoint_dir
 
 FEATURES = 2048
@@ -84,16 +86,19 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
     return model
 
 
-def memberships(documents: DataFrame, model: DomainClassifier, id_column: str, text_column: str) -> DataFrame:
-    """``id, tokens, posterior`` of every document; tokens are words, and a text without words has none."""
+def memberships(documents: DataFrame, model: DomainClassifier, id_column: str, text_column: str, tokenizer: str) -> DataFrame:
+    """``id, tokens, posterior`` of every document; tokens are those of the tokenizer, and an empty text has none."""
+    documents.sparkSession.sparkContext.addFile(tokenizer)
+    name = os.path.basename(tokenizer)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            counts = tokens.count_tokens(whole.column(1), SparkFiles.get(name))
             for begin in range(0, whole.num_rows, 500):
                 batch = whole.slice(begin, 500)
                 texts = [x or b"" for x in batch.column(1).cast(pa.binary()).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([len(x.split()) for x in texts], pa.int64()),
+                    [batch.column(0), counts.slice(begin, 500),
                      pa.array(model.posteriors(text_features(texts)).tolist(), pa.list_(pa.float64()))], ["id", "tokens", "posterior"])
 
     return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string")).mapInArrow(
@@ -146,19 +151,21 @@ def fit_rates(members: DataFrame, domains: int, targets: np.ndarray | None, temp
 
 
 def mixing_rates(documents: DataFrame, model: DomainClassifier, id_column: str = "doc_id", text_column: str = "text",
-                 targets: dict[str, float] | None = None, temper: float = 0.7) -> DataFrame:
+                 targets: dict[str, float] | None = None, temper: float = 0.7, tokenizer: str | None = None) -> DataFrame:
     """Rate of every document: ``id_column, tokens, domain, posterior, rate``.
 
     ``targets`` gives each domain of the model its share of tokens, none to those it leaves out, and must not name
-    others; without it, shares are the present ones to the power ``temper``, which lifts small domains. The total is the smallest that takes tokens from no domain
-    with a target above zero, and one per cent more. Texts without words have no tokens and the rate of a
-    document of average domains; null ids and repeated rows get rates like any other row.
+    others; without it, shares are the present ones to the power ``temper``, which lifts small domains. The total is
+    the smallest that takes tokens from no domain with a target above zero, and one per cent more. Tokens are
+    counted with the vocabulary file ``tokenizer``, by default the one that token ids are written with. Empty texts
+    have no tokens and the rate of a document of average domains; null ids and repeated rows get rates like any
+    other row.
     """
     if unknown := sorted(set(targets or ()) - set(model.domains)):
         raise ValueError(f"the model does not know these target domains: {', '.join(unknown)}")
     ship_package(documents.sparkSession)
     ensure_checkpoint_dir(documents.sparkSession)
-    members = memberships(documents, model, id_column, text_column).checkpoint()
+    members = memberships(documents, model, id_column, text_column, tokenizer or tokens.tokenizer_file()).checkpoint()
     wanted = None if targets is None else np.array([targets.get(domain, 0.0) for domain in model.domains])
     steps = fit_rates(members, len(model.domains), wanted, temper)
     names = F.array(*[F.lit(domain) for domain in model.domains])

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.llm import decontaminate, lines, mixing, simhash, substrings, suffixes, tokens, toxicity, vectors, warc
+from scorewise.llm.tokens import tokenizer_file
 from scorewise.session import work_dir
 from scorewise.tables import read_table
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
-    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents as ORC files, and check them as they are read back."""
     path = work_dir(spark, "token-ids")

@@ -8,6 +8,7 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,11 @@ LONE_BLANK = r" (?:[\s\v\x1c-\x1f\x{85}\p{Z}]|\z)"
 WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+(?=[\x00-\x40\x5b-\x60\x7b-\x7f]|\Z)")
 
 
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def byte_letters() -> dict[int, str]:
     """The characters by which byte-level vocabularies write bytes: printable ones stand for themselves."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -115,6 +121,15 @@ def _encoder(path: str) -> TokenBytes:
     return TokenBytes(path)
 
 
+def count_tokens(texts: pa.StringArray, path: str) -> pa.Array:
+    """Number of ids of each text, without an end sign; null texts are empty."""
+    encoder, texts = _encoder(path), texts.fill_null("")
+    piece = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // PIECE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+    sizes = [np.diff(encoder.encode(texts.slice(a, b - a), 0).offsets.to_numpy()) - 1 for a, b in pairwise(edges) if a < b]
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))
+
+
 def write_token_ids(documents: DataFrame, path: str, tokenizer: str, id_column: str = "doc_id",
                     text_column: str = "text", end_id: int = 0) -> None:
     """Write the token ids of every text, each followed by ``end_id``, in ascending order of id.

@@ -192,3 +192,13 @@ def test_a_rare_domain_is_learned_and_an_unknown_target_is_an_error(spark):
     assert sorted(r.doc_id for r in rates.where("domain = 'rare'").collect()) == [7, 1007, 2007, 3007]
     with pytest.raises(ValueError, match="other"):
         mixing.mixing_rates(frame, model, targets={"common": 0.5, "other": 0.5})
+
+
+def test_mixing_counts_the_tokens_that_are_written(spark, tokenizer):
+    from tokenizers import Tokenizer
+    texts = ["plain words of a text", "extraordinarily uncharacteristic", "これは空白のない文です。" * 5, " ", "", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = mixing.fit_domains(frame.withColumn("domain", F.lit("all")))
+    whole = Tokenizer.from_file(tokenizer)
+    assert {r.doc_id: r.tokens for r in mixing.mixing_rates(frame, model, tokenizer=tokenizer).collect()} == {
+        i: len(whole.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(texts)}
