@@ -17,6 +17,7 @@ from scorewise.llm import ship_package
 
 GZIP_START = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/\d\.\d\r\n")
+VERSION_OR_GZIP = re.compile(VERSION.pattern + b"|" + re.escape(GZIP_START))
 READ_BYTES = 1 << 13
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -101,24 +102,18 @@ class Record:
     body: bytes
 
 
-def _members(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """Gzip members of an archive: start, end and content, or no content where the checks fail."""
-    at = 0
-    while at < len(data):
-        unpacker, end, parts = zlib.decompressobj(31), at, []
-        try:
-            while not unpacker.eof:
-                if end == len(data):
-                    raise zlib.error("cut short")
-                parts.append(unpacker.decompress(data[end:end + READ_BYTES]))
-                end = min(end + READ_BYTES, len(data))
-            end -= len(unpacker.unused_data)
-            yield at, end, b"".join(parts)
-        except zlib.error:
-            end = data.find(GZIP_START, at + 1)
-            end = len(data) if end < 0 else end
-            yield at, end, None
-        at = end
+def _member(data: bytes, at: int) -> tuple[bytes, int] | str:
+    """Content and end of the gzip member that starts at ``at``, or what is wrong."""
+    unpacker, end, parts = zlib.decompressobj(31), at, []
+    try:
+        while not unpacker.eof:
+            if end == len(data):
+                return "gzip member cut short"
+            parts.append(unpacker.decompress(data[end:end + READ_BYTES]))
+            end = min(end + READ_BYTES, len(data))
+    except zlib.error:
+        return "broken gzip member"
+    return b"".join(parts), end - len(unpacker.unused_data)
 
 
 def _parse(data: bytes, at: int) -> tuple[dict[str, str], int, int] | str:
@@ -146,20 +141,34 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], int, int] | str:
     return fields, begin, end
 
 
-def _plain_records(data: bytes) -> Iterator[Record | Gap]:
-    """Records of uncompressed bytes; after a failed check the search goes on at the next version line."""
+def _records(data: bytes, start: re.Pattern = VERSION_OR_GZIP) -> Iterator[Record | Gap]:
+    """Records of bytes that may be plain or gzipped from one record to the next.
+
+    After a failed check the search goes on at the next match of ``start``: a version line or a gzip member.
+    The content of a member is searched for version lines only, and what it holds lies where the member lies.
+    """
     at = 0
     while at < len(data):
         if data.startswith(b"\r\n", at):
             at += 2
             continue
-        found = _parse(data, at)
-        if not isinstance(found, str) and (data.startswith(RECORD_END, found[2]) or found[2] == len(data)):
-            fields, begin, end = found
-            yield Record(at, end, fields, data[begin:end])
-            at = end
-            continue
-        following = VERSION.search(data, at + 1)
+        if start is VERSION_OR_GZIP and data.startswith(GZIP_START, at):
+            found = _member(data, at)
+            if not isinstance(found, str):
+                content, stop = found
+                for item in _records(content, VERSION):
+                    item.start, item.stop = at, stop
+                    yield item
+                at = stop
+                continue
+        else:
+            found = _parse(data, at)
+            if not isinstance(found, str) and (data.startswith(RECORD_END, found[2]) or found[2] == len(data)):
+                fields, begin, end = found
+                yield Record(at, end, fields, data[begin:end])
+                at = end
+                continue
+        following = start.search(data, at + 1)
         stop = following.start() if following else len(data)
         yield Gap(at, stop, found if isinstance(found, str) else "no line breaks after the content")
         at = stop
@@ -168,22 +177,10 @@ def _plain_records(data: bytes) -> Iterator[Record | Gap]:
 def salvage(data: bytes) -> Iterator[Record | Gap]:
     """Whole records of a plain or gzipped archive and the byte gaps between them, in order.
 
-    Gaps that touch are one. Places in a gzipped archive are those of its members.
+    Gaps that touch are one. Places of gzipped records are those of their members.
     """
-    def found() -> Iterator[Record | Gap]:
-        if VERSION.match(data) or GZIP_START not in data:
-            yield from _plain_records(data)
-            return
-        for start, stop, content in _members(data):
-            if content is None:
-                yield Gap(start, stop, "broken gzip member")
-                continue
-            for item in _plain_records(content):
-                item.start, item.stop = start, stop
-                yield item
-
     gap = None
-    for item in found():
+    for item in _records(data):
         if isinstance(item, Gap):
             if gap and item.start <= gap.stop:
                 gap.stop = max(gap.stop, item.stop)

@@ -70,3 +70,17 @@ def test_salvage_recovers_later_records_and_names_the_gaps():
     plain = warc.RECORD_END.join([records[0], records[1][:90], records[2], records[3].replace(b"page", b"pace", 1), records[4]]) + warc.RECORD_END
     assert [x.fields["x-page-id"] for x in warc.salvage(plain) if isinstance(x, warc.Record)] == ["0", "2", "4"]
     assert list(warc.salvage(b"")) == []
+
+
+def test_salvage_of_a_plain_archive_with_gzipped_payloads_and_a_damaged_start():
+    payloads = [b"first page", warc.compress(b"<p>a gzipped response</p>"), b"third page", warc.compress(b"another")]
+    records = [warc.record(i, "http://x", p, hashlib.sha256(p).hexdigest(), None) for i, p in enumerate(payloads)]
+    plain = warc.RECORD_END.join(records) + warc.RECORD_END
+    damaged = records[1].replace(b"WARC/1.1", b"WARX/1.1", 1)  # deliberately corrupted
+    for before, lost in [(b"junk" + plain, []), (plain.replace(b"WARC/1.1", b"WARX/1.1", 1), [0]),
+                         (damaged + warc.RECORD_END + plain, []), (warc.compress(records[2]) + b"junk" + plain, [])]:
+        found = list(warc.salvage(before))
+        kept = [x for x in found if isinstance(x, warc.Record)]
+        assert [x.body for x in kept][-4 + len(lost):] == payloads[len(lost):]
+        assert all(before[x.start:].startswith((b"WARC/1.1", warc.GZIP_START)) for x in kept)
+        assert any(isinstance(x, warc.Gap) for x in found)
