@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -105,28 +106,9 @@ def join_leaves(a: Interval, b: Interval, i: int, j: int, least: float) -> Itera
     yield column_ids, column_root
 
 
-def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                       least: float = 0.9) -> DataFrame:
-    """Near vectors of every vector: ``id_column, n_links, component_id, kept``.
-
-    Two vectors are linked if their cosine is at least ``least`` (above 0), in double precision. ``n_links``
-    counts the other vectors linked directly, ``component_id`` is the smallest id reachable over links and
-    ``kept`` tells whether that is the vector's own. Null and zero vectors, vectors with null or non-finite
-    components, and those whose length is not the commonest one are linked with nothing. Rows that repeat an
-    id are vectors of their own that share it. The principal dimensions and the bounds of the intervals come
-    from a sample; they do not change the result.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    sound = rows.where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0))
-    lengths = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if not lengths:
-        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    size = lengths["size"]
-    sound = sound.where((F.size("vector") == size) & F.col("id").isNotNull())
+def groups_of_length(sound: DataFrame, size: int, least: float) -> DataFrame:
+    """Links and component of every distinct vector: ``of_vector, n_links, component_id``; all have ``size`` components."""
+    spark = sound.sparkSession
     distinct = sound.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     count = distinct.count()
     reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
@@ -188,9 +170,33 @@ def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_col
               .groupBy("task").applyInPandas(join, "a long, b long, near long").checkpoint())
     near = joined.groupBy(F.col("a").alias("near_id")).agg(F.sum("near").alias("near"))
     roots = connected_components(joined.where("a != b").select("a", "b"))
-    groups = (distinct.join(near, F.col("first_id") == F.col("near_id"), "left").join(roots, F.col("first_id") == F.col("node"), "left")
-              .select(F.col("vector").alias("of_vector"), (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("root", "first_id").alias("component_id")))
+    return (distinct.join(near, F.col("first_id") == F.col("near_id"), "left").join(roots, F.col("first_id") == F.col("node"), "left")
+            .select(F.col("vector").alias("of_vector"), (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                    F.coalesce("root", "first_id").alias("component_id")))
+
+
+def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
+                       least: float = 0.9) -> DataFrame:
+    """Near vectors of every vector: ``id_column, n_links, component_id, kept``.
+
+    Two vectors are linked if their cosine is at least ``least`` (above 0), in double precision. ``n_links``
+    counts the other vectors linked directly, ``component_id`` is the smallest id reachable over links and
+    ``kept`` tells whether that is the vector's own. Null and zero vectors and vectors with null or
+    non-finite components are linked with nothing, and others only with vectors of as many components. Rows that repeat an
+    id are vectors of their own that share it. The principal dimensions and the bounds of the intervals come
+    from a sample; they do not change the result.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    sound = rows.where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0))
+    sizes = sorted(r["size"] for r in sound.select(F.size("vector").alias("size")).distinct().collect())
+    if not sizes:
+        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
+                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    sound = sound.where(F.col("id").isNotNull())
+    groups = reduce(DataFrame.union, [groups_of_length(sound.where(F.size("vector") == size), size, least) for size in sizes])
     return (rows.join(groups, (F.col("vector") == F.col("of_vector")) & F.col("id").isNotNull(), "left")
             .select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "id").alias("component_id"),

@@ -36,6 +36,12 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_vectors_of_each_length_are_grouped_among_themselves(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [2.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [3.0, 0.1]), (7, [5.0])]
+    got = vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
+
+
 def test_archive_round_trip(spark, scratch_dir):
     large = "<p>page</p>" * 40
     rows = [(5, "http://a/ b", large, 1), (3, "http://a", large, 1), (9, None, large, 1), (4, "u", "short", 1), (6, "u", "short", 1),
