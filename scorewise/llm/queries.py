@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import decontaminate, lines, mixing, simhash, substrings, suffixes, tokens, toxicity, vectors, warc
+from scorewise.llm import (byte_pairs, collocations, decontaminate, lines, mixing, search, simhash, substrings, suffixes, tokens,
+                           toxicity, vectors, warc)
 from scorewise.llm.tokens import tokenizer_file
 from scorewise.session import work_dir
 from scorewise.tables import read_table
@@ -80,3 +81,23 @@ def language_model(spark: SparkSession, folder: str) -> mixing.DomainClassifier:
 def language_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that smaller languages get a larger share of the tokens."""
     return mixing.mixing_rates(read_table(spark, folder, "documents"), language_model(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a byte-pair vocabulary, decode the ids, and return digests of both."""
+    ranks = byte_pairs.rank_file()
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item, from an index of all documents."""
+    path = work_dir(spark, "search-index")
+    search.write_index(read_table(spark, folder, "documents"), path)
+    return search.search(spark.read.schema(search.INDEX).parquet(path), read_table(spark, folder, "benchmark"))
