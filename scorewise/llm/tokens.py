@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from scorewise.llm import ship_package
 
-REMEMBERED = 400_000
-PIECE_BYTES = 16 << 20
+#: Room for remembered ids, and what an entry takes beside its text and ids.
+REMEMBERED_BYTES = 40 << 20
+ENTRY_BYTES = 200
+PIECE_BYTES = 4 << 20
 #: A byte-level tokenizer never joins a blank to what stands before it, if a word follows.
 UNIT = re.compile(r" (?=\S)")
 #: Texts with other blanks are rare. (Written for Arrow, whose \\s knows fewer signs.)
@@ -50,11 +52,14 @@ class Remembered(dict):
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
         self._compute = compute
+        self._room = REMEMBERED_BYTES
 
     def __missing__(self, key: str) -> bytes:
         value = self._compute(key)
-        if len(self) < REMEMBERED:
+        size = ENTRY_BYTES + len(key) + len(value)
+        if size <= self._room:
             self[key] = value
+            self._room -= size
         return value
 
 
