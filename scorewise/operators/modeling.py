@@ -20,7 +20,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -39,19 +39,21 @@ AGE_SENTINEL = 150.0
 
 
 def clean_stays(stays: DataFrame, features: Sequence[str] = FEATURES, label: str = "readmitted_30d",
-                id_col: str = "encounter_id") -> DataFrame:
+                id_col: str = "encounter_id", keep: Sequence[str] = ("patient_id",),
+                unknown_age: float | None = AGE_SENTINEL) -> DataFrame:
     """One row per stay: features as doubles (booleans as 0/1, age placeholders as NULL) and ``label``.
 
-    Rows sharing ``id_col`` are copies of one stay and count once.
+    Rows sharing ``id_col`` are copies of one stay and count once. Columns named in ``keep`` stay as they
+    are. Ages from ``unknown_age`` on are placeholders.
     """
     distinct = stays.dropDuplicates([id_col])
     cols = []
     for f in features:
         c = F.col(f).cast("double")
-        if f == "age":
-            c = F.when(c < F.lit(AGE_SENTINEL), c)
+        if f == "age" and unknown_age is not None:
+            c = F.when(c < F.lit(unknown_age), c)
         cols.append(c.alias(f))
-    extra = [c for c in ("patient_id",) if c in stays.columns and c != id_col]
+    extra = [c for c in keep if c in stays.columns and c != id_col]
     return distinct.select(id_col, *extra, *cols, F.col(label).cast("int").alias("label"))
 
 
@@ -98,11 +100,16 @@ def family_pipeline(family: str, params: Mapping[str, float], features: Sequence
     With ``weighted`` the classifier reads row weights from ``class_weight``
     (see :func:`with_balanced_weights`).
     """
+    return model_pipeline(_family_estimator(family, params, n_rows, weighted), features)
+
+
+def model_pipeline(estimator: Estimator, features: Sequence[str] = FEATURES) -> Pipeline:
+    """Median fill and vector assembly before any estimator that reads a ``features`` vector."""
     filled = [f"{f}_filled" for f in features]
     return Pipeline(stages=[
         Imputer(strategy="median", inputCols=list(features), outputCols=filled),
         VectorAssembler(inputCols=filled, outputCol="features"),
-        _family_estimator(family, params, n_rows, weighted),
+        estimator,
     ])
 
 
