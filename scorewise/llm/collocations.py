@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,16 @@ from scorewise.llm import ship_package
 from scorewise.operators.ranking import checkpoint_reliably
 
 LONGEST = 4
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Pieces of up to this many words are one chunk. In longer ones, one word in eight begins a chunk.
 SHORT_PIECE = 12
 TRIGGER = 8
 LONGEST_CHUNK = 4096
 #: Punctuation and line ends part pieces, tabs count as blanks, A-Z as a-z.
 PIECE_BYTES = bytes(10 if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)).lower()
-#: Marks of frequent phrases take 2^15 bits a row and 64 MB at most.
+#: Smallest and largest table of marks for frequent phrases.
 MARK_BITS = (1 << 20, 1 << 29)
+HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
 def chunks_of(words: list[bytes]) -> Iterator[tuple[bytes, int]]:
@@ -56,13 +58,14 @@ def parse_chunks(documents: DataFrame, text_column: str, group_column: str) -> D
             size = 0
             for group, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 found = uses.setdefault(group, Counter())
-                for piece in (text.as_py() or b"").translate(PIECE_BYTES).split(b"\n"):
-                    words = piece.split(b" ")
-                    if b"" in words:
-                        words = [word for word in words if word]
-                    if words:
-                        found.update(chunks_of(words))
-                    size += len(piece)
+                text = (text.as_py() or b"").translate(PIECE_BYTES)
+                size += len(text)
+                pieces = [piece.strip(b" ") for piece in text.split(b"\n")]
+                plain = [piece and piece.count(b" ") < SHORT_PIECE and b"  " not in piece for piece in pieces]
+                found.update(zip(compress(pieces, plain), repeat(0)))  # already one chunk each
+                for piece, done in zip(pieces, plain):
+                    if piece and not done:
+                        found.update(chunks_of([word for word in piece.split(b" ") if word]))
                 if size > BLOCK_BYTES:
                     yield from rows(uses)
                     uses, size = {}, 0
@@ -78,65 +81,73 @@ def parse_chunks(documents: DataFrame, text_column: str, group_column: str) -> D
 
     texts = documents.select(F.coalesce(F.col(group_column).cast("string"), F.lit("und")).alias("grp"),
                              F.col(text_column).cast("string").alias("text"))
-    return (texts.mapInArrow(parse, "grp string, chunk string, shared int, uses long")
+    return (texts.mapInArrow(parse, "grp string, chunk string, shared int, uses long").repartition("grp", "chunk", "shared")
             .groupBy("grp", "chunk", "shared").agg(F.sum("uses").alias("uses")))
 
 
-def _mark(group: str, phrases: list[str], size: int) -> np.ndarray:
-    """The bit that marks each phrase in a table of ``size`` bits; the hash is that of Spark's xxhash64."""
-    hashes = [xxhash.xxh64_intdigest(f"{group} {phrase}", 42) for phrase in phrases]
-    return (np.array(hashes, np.uint64) & np.uint64(size - 1)).astype(np.int64)
+def _hash(group: str, words: list[str]) -> int:
+    """Hash of a phrase. That of a longer one follows from the hashes of its beginning and its last word."""
+    seed = xxhash.xxh32_intdigest(group)
+    return reduce(lambda value, word: (value * HASH_FACTOR + xxhash.xxh64_intdigest(word, seed)) % (1 << 64), words, 0)
 
 
 def _marks(frequent: DataFrame) -> Broadcast:
-    """Bits of all frequent phrases, at most 64 MB. Two phrases may share a bit, which only adds work."""
-    spark, known = frequent.sparkSession, frequent.count()
+    """One bit for the hash of each frequent phrase, in a table of 64 MB at most. Two may share a bit, which only adds work."""
+    known = frequent.count()
     size = min(max(1 << (16 * known).bit_length(), MARK_BITS[0]), MARK_BITS[1])
-    bit = F.xxhash64(F.concat_ws(" ", "grp", "phrase")).bitwiseAND(F.lit(size - 1))
-    rows = (frequent.select((bit + 1).alias("bit"))
-            .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toLocalIterator())
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_hash(group, phrase.split(" ")) % size for group, phrase in zip(*(c.to_pylist() for c in batch.columns))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["bit"])
+
+    rows = (frequent.select("grp", "phrase").mapInArrow(bits, "bit long")
+            .groupBy(F.floor(F.col("bit") / 32768).alias("part"))
+            .agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")).toLocalIterator())
     table = np.zeros(size // 8, np.uint8)
     for row in rows:
-        begin = (row.bucket - 1) * 4096
-        table[begin:begin + 4096] = np.frombuffer(row.bits, np.uint8)[:len(table) - begin]
-    return spark.sparkContext.broadcast(table)
+        table[row.part * 4096:(row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    return frequent.sparkSession.sparkContext.broadcast(table)
 
 
-def _count_block(group: str, chunks: pa.Array, shared: np.ndarray, uses: np.ndarray, length: int,
-                 marks: list[Broadcast]) -> tuple[list[str], np.ndarray]:
-    """Phrases of ``length`` words in some distinct chunks, with their weighted counts.
+def _count_block(group: str, chunks: pa.Array, shared: np.ndarray, uses: np.ndarray, lengths: list[int],
+                 marks: list[Broadcast]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Phrases of the given lengths in some distinct chunks, with their weighted counts.
 
-    Only phrases are counted whose shorter parts are all marked as frequent: others can't be frequent.
+    Only phrases are counted whose shorter parts are all marked as frequent, where marks are given: others can't be.
     """
     lists = pc.split_pattern(chunks, " ")
     edges = lists.offsets.to_numpy().astype(np.int64)
-    words = lists.flatten().dictionary_encode()
-    names, word = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+    encoded = lists.flatten().dictionary_encode()
+    # phrases leave in the order of their words, so that neighbours share beginnings and compress well
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    words, word = encoded.dictionary.take(pa.array(order)), np.argsort(order)[encoded.indices.to_numpy()]
     row = np.repeat(np.arange(len(chunks)), np.diff(edges))
-    at, name = np.arange(len(word)), word  # where phrases start, and what they are called
-    for size in range(1, length + 1):
+    of_word = np.array([_hash(group, [text]) for text in words.to_pylist()], np.uint64)
+    at, name, first, hashes = np.arange(len(word)), word, np.unique(word, return_index=True)[1], of_word
+    for size in range(1, max(lengths) + 1):
         if size > 1:
-            follows = at[:-1] + 1 == at[1:]
-            at, left, right = at[:-1][follows], name[:-1][follows], word[at[:-1][follows] + size - 1]
-            inside = at + size <= edges[row[at] + 1]
-            at = at[inside]
-            pairs, first, name = np.unique(left[inside] * len(words.dictionary) + right[inside], return_index=True, return_inverse=True)
-            before, after = np.divmod(pairs, len(words.dictionary))
-            ends = words.dictionary.take(pa.array(after)).to_pylist()
-            names = [f"{names[b]} {end}" for b, end in zip(before.tolist(), ends)]
-        if size < length:
-            bit = _mark(group, names, 8 * len(marks[size - 1].value))
-            keep = (marks[size - 1].value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)[name]
-            at, name = at[keep], name[keep]
-    own = at < (edges[1:] - shared)[row[at]]
-    times = np.zeros(len(names), np.int64)
-    np.add.at(times, name[own], uses[row[at[own]]])
-    return names, times
-
-
-def count_phrases(chunks: DataFrame, length: int, least: int, marks: list[Broadcast]) -> DataFrame:
-    """Phrases of ``length`` words that occur at least ``least`` times: ``grp, phrase, words, times``."""
+            follows = (at[:-1] + 1 == at[1:]) & (at[:-1] + size <= edges[row[at[:-1]] + 1])
+            at, name = at[:-1][follows], name[:-1][follows]
+            pairs, first, name = np.unique(name * len(words) + word[at + size - 1], return_index=True, return_inverse=True)
+            before, last = np.divmod(pairs, len(words))
+            hashes = hashes[before] * np.uint64(HASH_FACTOR) + of_word[last]
+        if size in lengths:
+            own = at < (edges[1:] - shared)[row[at]]
+            times = np.zeros(len(first), np.int64)
+            np.add.at(times, name[own], uses[row[at[own]]])
+            counted = times > 0  # the others start in the next chunk
+            spelled = [words.take(pa.array(word[at[first[counted]] + i])) for i in range(size)]
+            yield pc.binary_join_element_wise(*spelled, " "), times[counted]
+        if size <= len(marks):
+            table = marks[size - 1].value
+            bit = (hashes & np.uint64(8 * len(table) - 1)).astype(np.int64)
+            known = (table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)[name]
+            at, name = at[known], name[known]
+
+
+def count_phrases(chunks: DataFrame, lengths: list[int], least: int, marks: list[Broadcast]) -> DataFrame:
+    """Phrases of some lengths that occur at least ``least`` times: ``grp, phrase, words, times``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         some, size = [], 0
@@ -153,13 +164,15 @@ def count_phrases(chunks: DataFrame, length: int, least: int, marks: list[Broadc
         for block in blocks(batches):
             for group in pc.unique(block["grp"]).to_pylist():
                 of_group = block.filter(pc.equal(block["grp"], group)).combine_chunks()
-                names, times = _count_block(group, of_group["chunk"].combine_chunks(), of_group["shared"].to_numpy(),
-                                            of_group["uses"].to_numpy(), length, marks)
-                table = pa.table({"grp": pa.array([group] * len(names), pa.string()), "phrase": pa.array(names, pa.string()), "times": times})
-                yield from table.filter(pc.greater(table["times"], 0)).to_batches()
+                for phrases, times in _count_block(group, of_group["chunk"].combine_chunks(), of_group["shared"].to_numpy(),
+                                                   of_group["uses"].to_numpy(), lengths, marks):
+                    yield pa.RecordBatch.from_arrays([pa.array([group] * len(times), pa.string()), phrases, pa.array(times)],
+                                                     ["grp", "phrase", "times"])
 
-    return (chunks.mapInArrow(count, "grp string, phrase string, times long").groupBy("grp", "phrase")
-            .agg(F.sum("times").alias("times")).where(F.col("times") >= least).withColumn("words", F.lit(length)))
+    # each block sends a phrase once, so the rows are dealt first and summed only there
+    return (chunks.mapInArrow(count, "grp string, phrase string, times long").repartition("grp", "phrase").groupBy("grp", "phrase")
+            .agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+            .withColumn("words", F.size(F.split("phrase", " "))))
 
 
 def _part(first: Column, last: Column) -> Column:
@@ -201,9 +214,9 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000, text_co
     ship_package(documents.sparkSession)
     chunks = checkpoint_reliably(parse_chunks(documents, text_column, group_column))
     levels, marks = [], []
-    for length in range(1, LONGEST + 1):
-        levels.append(checkpoint_reliably(count_phrases(chunks, length, least, marks)))
-        if length < LONGEST:
+    for lengths in ([1], [2], list(range(3, LONGEST + 1))):  # few phrases of three words are left to count
+        levels.append(checkpoint_reliably(count_phrases(chunks, lengths, least, marks)))
+        if lengths[-1] < LONGEST:
             marks.append(_marks(levels[-1]))
     frequent = reduce(DataFrame.unionByName, levels)
     own_words = F.size(F.split("chunk", " ")) - F.col("shared")
