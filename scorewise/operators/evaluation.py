@@ -8,8 +8,11 @@ pass measures every model at once. Callers filter unusable rows first
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from scorewise.operators.ranking import checkpoint_reliably, join_on_keys, rank_
 # the last bit from run to run. Report columns built from such sums are rounded to this many
 # significant digits, which makes a report reproducible whatever the partitioning.
 STABLE_DIGITS = 13
+# Share of a column's sum of squares below which its variance is a rounding error.
+CONSTANT = 1e-12
 
 
 def stable(x: Column) -> Column:
@@ -304,48 +309,37 @@ def confusion_by_threshold(scores: DataFrame, by: Sequence[str], thresholds: Seq
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` (diagonal included), pairwise-complete.
 
-    Co-moments are plain sums of shifted values: each column is first shifted by its overall
-    mean (one cheap pass), which keeps the sums accurate, and then one aggregation pass sums
-    ``n, x, y, xx, yy, xy`` over the rows where both values of a pair are present. Plain sums
-    compile to a tight loop and combine partially on every partition. A pair with fewer than
-    two complete rows or a constant column gives NULL. Booleans count as 0/1, decimals as
-    doubles.
+    Each column is first shifted by its overall mean, which keeps the sums accurate. One pass then adds up, as matrix
+    products of the values and of the marks of present values, what every pair needs, so hundreds of columns are no
+    harder to plan than two. NaN counts as missing. A pair with fewer than two complete rows or a constant column gives
+    NULL. Booleans count as 0/1, decimals as doubles.
     """
     cols = list(columns)
-    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    values = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols])
     means = values.agg(*[F.avg(c).alias(c) for c in cols]).first()       # one row of column means
-    shifted = values.select(*[(F.col(c) - F.lit(means[c] if means[c] is not None else 0.0)).alias(c)
-                              for c in cols])
-    # the aggregates and the reshaping are written as SQL text: one parse instead of many calls
-    col = {c: f"`{c}`" for c in cols}
-    aggs = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            both = f"{col[x]} IS NOT NULL AND {col[y]} IS NOT NULL"
-            tag = f"{i}_{cols.index(y)}"
-            aggs += [f"count(CASE WHEN {both} THEN 1 END) AS n_{tag}",
-                     f"min(CASE WHEN {both} THEN {col[x]} END) < max(CASE WHEN {both} THEN {col[x]} END) AS vx_{tag}",
-                     f"sum(CASE WHEN {both} THEN {col[x]} END) AS x_{tag}",
-                     f"sum(CASE WHEN {both} THEN {col[x]} * {col[x]} END) AS xx_{tag}"]
-            if x != y:
-                aggs += [f"min(CASE WHEN {both} THEN {col[y]} END) < max(CASE WHEN {both} THEN {col[y]} END) AS vy_{tag}",
-                         f"sum(CASE WHEN {both} THEN {col[y]} END) AS y_{tag}",
-                         f"sum(CASE WHEN {both} THEN {col[y]} * {col[y]} END) AS yy_{tag}",
-                         f"sum(CASE WHEN {both} THEN {col[x]} * {col[y]} END) AS xy_{tag}"]
-    moments = shifted.agg(*[F.expr(a) for a in aggs])
-    cells = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            tag = f"{min(i, j)}_{max(i, j)}"
-            n = f"CAST(n_{tag} AS DOUBLE)"
-            sxx = f"(xx_{tag} - x_{tag} * x_{tag} / {n})"
-            if i == j:
-                r = f"CASE WHEN vx_{tag} THEN 1.0D END"
-            else:
-                syy = f"(yy_{tag} - y_{tag} * y_{tag} / {n})"
-                sxy = f"(xy_{tag} - x_{tag} * y_{tag} / {n})"
-                r = (f"CASE WHEN vx_{tag} AND vy_{tag} AND {sxx} > 0 AND {syy} > 0 "
-                     f"THEN greatest(-1.0D, least(1.0D, {sxy} / sqrt({sxx} * {syy}))) END")
-            name_x, name_y = x.replace("'", "\\'"), y.replace("'", "\\'")
-            cells.append(f"named_struct('column_x', '{name_x}', 'column_y', '{name_y}', 'correlation', {r})")
-    return moments.select(F.expr(f"inline(array({', '.join(cells)}))"))
+    shift = np.array([means[c] or 0.0 for c in cols])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, len(cols), len(cols)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - shift
+            present = ~np.isnan(x)
+            x, present = np.where(present, x, 0.0), present.astype(float)
+            total += [present.T @ present, x.T @ present, (x * x).T @ present, x.T @ x]
+        n, sums, squares, products = total
+        rows = np.stack((n, sums, squares, sums.T, squares.T, products), axis=1).reshape(len(cols), -1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(cols))), pa.array(rows.tolist(), pa.list_(pa.float64()))], ["x", "sums"])
+
+    def correlate(parts: pd.DataFrame) -> pd.DataFrame:
+        n, x, xx, y, yy, xy = np.sum(parts["sums"].tolist(), axis=0).reshape(6, -1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sxx, syy = xx - x * x / n, yy - y * y / n
+            r = np.clip((xy - x * y / n) / np.sqrt(sxx * syy), -1.0, 1.0)
+        varies = (sxx > CONSTANT * xx) & (syy > CONSTANT * yy)  # all that rounding leaves of a constant is below that
+        own = int(parts["x"].iloc[0])
+        r[own] = 1.0
+        return pd.DataFrame({"column_x": cols[own], "column_y": cols, "correlation": pd.Series(r).where(pd.Series(varies)).astype("Float64")})
+
+    nothing = df.sparkSession.range(len(cols)).select(F.col("id").alias("x"), F.array_repeat(F.lit(0.0), 6 * len(cols)).alias("sums"))
+    return (values.mapInArrow(add_up, "x long, sums array<double>").union(nothing)  # an empty table has no parts
+            .groupBy("x").applyInPandas(correlate, "column_x string, column_y string, correlation double"))
