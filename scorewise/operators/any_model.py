@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasProbabilityCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewise.operators import evaluation as ev
-from scorewise.operators.modeling import FIT_THREADS, in_parallel
+from scorewise.operators.modeling import FIT_THREADS, in_parallel, score_with_models
 from scorewise.operators.ranking import broadcast_if_small, checkpoint_reliably, join_on_keys
 from scorewise.operators.trees import score_with_trees
 
@@ -26,19 +26,6 @@ def probability_vector(score: Column) -> Column:
     return F.when(score.isNotNull(), array_to_vector(F.array(1 - score, score)))
 
 
-def score_with_models(models: Mapping[str, Transformer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep``, ``model_name`` and ``score`` of every row under every model, from one pass over the rows.
-
-    The score is the probability of label 1, NULL where a model gives none.
-    """
-    scored = rows
-    for number, model in enumerate(models.values()):
-        chance = F.when(F.col("probability").isNotNull(), vector_to_array("probability")[1])
-        scored = model.transform(scored).select(*scored.columns, chance.alias(f"_score{number}"))
-    named = [F.struct(F.lit(name).alias("model_name"), F.col(f"_score{number}").alias("score")) for number, name in enumerate(models)]
-    return scored.select(*keep, F.inline(F.array(*named)))
-
-
 def fit_models(estimators: Mapping[str, Estimator], train: DataFrame) -> dict[str, Model]:
     """Fit every estimator on the same rows, side by side."""
     return dict(zip(estimators, in_parallel([lambda e=e: e.fit(train) for e in estimators.values()])))

@@ -20,7 +20,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -123,6 +123,19 @@ def score_rows(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> Da
     return positive_probability(model.transform(rows)).select(*keep, "score")
 
 
+def score_with_models(models: Mapping[str, Transformer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``model_name`` and ``score`` of every row under every model, from one pass over the rows.
+
+    The score is the probability of label 1, NULL where a model gives none.
+    """
+    scored = rows
+    for number, model in enumerate(models.values()):
+        chance = F.when(F.col("probability").isNotNull(), vector_to_array("probability")[1])
+        scored = model.transform(scored).select(*scored.columns, chance.alias(f"_score{number}"))
+    named = [F.struct(F.lit(name).alias("model_name"), F.col(f"_score{number}").alias("score")) for number, name in enumerate(models)]
+    return scored.select(*keep, F.inline(F.array(*named)))
+
+
 # ---------------------------------------------------------------------------------------------
 # Parameter grids
 # ---------------------------------------------------------------------------------------------
@@ -184,25 +197,17 @@ def fit_and_measure(train: DataFrame, test: DataFrame, families: Mapping[str, Ma
                     id_col: str = "encounter_id") -> tuple[dict[str, PipelineModel], DataFrame]:
     """Fit one class-balanced model per family on ``train``; return the models and train/test AUC per family.
 
-    All families' scores are stacked (tagged by family and split) and measured with one
-    distributed AUC computation.
+    All families score every row in one pass, and one distributed AUC computation measures them.
     """
     n_train = train.count()
     weighted_train = with_balanced_weights(train).cache()
-    names = list(families)
-    fitted = in_parallel([
+    models = dict(zip(families, in_parallel([
         (lambda f=f: family_pipeline(f, families[f], n_rows=n_train, weighted=True).fit(weighted_train))
-        for f in names])
-    models, scored = dict(zip(names, fitted)), []
-    for family in names:
-        model = models[family]
-        for split, rows in (("train", train), ("test", test)):
-            scored.append(score_rows(model, rows, [id_col, "label"])
-                          .withColumn("model_family", F.lit(family)).withColumn("split", F.lit(split)))
-    stacked = scored[0]
-    for s in scored[1:]:
-        stacked = stacked.unionByName(s)
-    auc = ev.roc_auc(stacked, ["model_family", "split"])
+        for f in families])))
+    weighted_train.unpersist()
+    both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    scored = score_with_models(models, both, ["split", "label"]).withColumnRenamed("model_name", "model_family")
+    auc = ev.roc_auc(scored, ["model_family", "split"])
     wide = auc.groupBy("model_family").agg(
         F.max(F.when(F.col("split") == "train", F.col("auc"))).alias("auc_train"),
         F.max(F.when(F.col("split") == "test", F.col("auc"))).alias("auc_test"))
@@ -212,13 +217,14 @@ def fit_and_measure(train: DataFrame, test: DataFrame, families: Mapping[str, Ma
 def cross_validated_auc(rows: DataFrame, families: Mapping[str, Mapping[str, float]], fold_col: str = "fold",
                         k: int = 4, id_col: str = "encounter_id") -> DataFrame:
     """AUC of each family on each held-out fold, with the family's mean and population std."""
-    rows = rows.cache()
     fold_rows = {fold: with_balanced_weights(rows.filter(F.col(fold_col) != fold)).cache() for fold in range(k)}
     sizes = {fold: df.count() for fold, df in fold_rows.items()}
     jobs = [(family, fold) for family in families for fold in range(k)]
     models = in_parallel([
         (lambda fam=fam, fold=fold: family_pipeline(fam, families[fam], n_rows=sizes[fold], weighted=True)
          .fit(fold_rows[fold])) for fam, fold in jobs])
+    for training in fold_rows.values():
+        training.unpersist()
     scored = []
     for (family, fold), model in zip(jobs, models):
         scored.append(score_rows(model, rows.filter(F.col(fold_col) == fold), [id_col, "label"])

@@ -48,6 +48,28 @@ def test_own_estimators_are_compared_beside_mllib(spark):
             assert got[name][f"auc_{split}"] == pytest.approx(plain_auc(pairs))
 
 
+def test_families_are_measured_on_train_test_and_folds(spark):
+    rows = made_up_rows(spark, 300, 5).select("id", *[F.col("x").alias(f) for f in ml.FEATURES[:2]], *[F.col("noise").alias(f) for f in ml.FEATURES[2:]],
+                                              "label", "split", (F.col("id") % 4).cast("int").alias("fold")).cache()
+    families = {"decision_tree": {"max_depth": 2}, "logistic": {"inverse_regularization": 1.0}}
+    train, test = (rows.where(F.col("split") == split).drop("split") for split in ("train", "test"))
+    models, measured = ml.fit_and_measure(train, test, families, "id")
+    for row in measured.collect():
+        for part, auc in ((train, row.auc_train), (test, row.auc_test)):
+            scored = ml.score_rows(models[row.model_family], part, ["label"]).select("score", "label").collect()
+            assert auc == pytest.approx(plain_auc(scored))
+    folds = ml.cross_validated_auc(rows, families, id_col="id").collect()
+    assert sorted((r.model_family, r.fold) for r in folds) == [(f, k) for f in sorted(families) for k in range(4)]
+    for r in folds:
+        own = [x.auc for x in folds if x.model_family == r.model_family]
+        assert r.mean_auc == pytest.approx(sum(own) / 4)
+        if r.fold == 1:
+            weighted = ml.with_balanced_weights(rows.where("fold <> 1"))
+            model = ml.family_pipeline(r.model_family, families[r.model_family], n_rows=weighted.count(), weighted=True).fit(weighted)
+            scored = ml.score_rows(model, rows.where("fold = 1"), ["label"]).select("score", "label").collect()
+            assert r.auc == pytest.approx(plain_auc(scored), abs=1e-6)
+
+
 def test_risk_table_scores_nulls_and_unknown_values(spark):
     train = spark.createDataFrame([("a", 1), ("a", 0), (None, 1), (None, 1), ("b", 0)], "v string, label int")
     new = spark.createDataFrame([("a",), (None,), ("b",), ("new",), ("NULL",)], "v string")
