@@ -74,10 +74,11 @@ def parse_chunks(documents: DataFrame, text_column: str, group_column: str) -> D
     def rows(uses: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for group, found in uses.items():
             if found:
-                chunks, shared = zip(*found)
+                in_order = sorted(found)  # neighbours share beginnings and compress well
+                chunks, shared = zip(*in_order)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([group] * len(chunks)), pa.array(chunks, pa.binary()).cast(pa.string()),
-                     pa.array(shared, pa.int32()), pa.array(found.values(), pa.int64())], ["grp", "chunk", "shared", "uses"])
+                    [pa.array([group] * len(chunks)), pa.array(chunks, pa.binary()).cast(pa.string()), pa.array(shared, pa.int32()),
+                     pa.array(map(found.__getitem__, in_order), pa.int64())], ["grp", "chunk", "shared", "uses"])
 
     texts = documents.select(F.coalesce(F.col(group_column).cast("string"), F.lit("und")).alias("grp"),
                              F.col(text_column).cast("string").alias("text"))
