@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.llm import ship_package
@@ -27,6 +27,7 @@ GRID_DIMENSIONS = 8
 INTERVAL_ROWS = 4096
 LEAF_ROWS = 512
 SAMPLE_ROWS = 20_000
+MOST_STRETCHES = 256
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -67,6 +68,31 @@ def near_intervals(low: np.ndarray, high: np.ndarray, reach: float) -> list[tupl
     return pairs
 
 
+def interval_tasks(spark: SparkSession, low: np.ndarray, high: np.ndarray, reach: float) -> DataFrame:
+    """Every pair of intervals within reach, as one row for each of its sides: ``task, place, side``.
+
+    The driver pairs at most ``MOST_STRETCHES`` stretches of the sequence; tasks look at the intervals in them.
+    """
+    width = max(1, -(-len(low) // MOST_STRETCHES))
+    starts = np.arange(0, len(low), width)
+    stretches = near_intervals(np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts), reach)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for i in range(a * width, min((a + 1) * width, len(low))):
+                    others = slice(i if a == b else b * width, (b + 1) * width)
+                    j = others.start + np.flatnonzero(boxes_apart(low[i], high[i], low[others], high[others]) <= reach)
+                    task, whole = i * len(low) + j, j[j != i]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(x)) for x in ((task, task[j != i]), (np.full(len(j), i), whole),
+                                                               (np.zeros(len(j), np.int64), np.ones(len(whole), np.int64)))],
+                        ["task", "place", "side"])
+
+    return spark.createDataFrame(pd.DataFrame(stretches, columns=["a", "b"]), "a long, b long").mapInArrow(
+        expand, "task long, place long, side long")
+
+
 class Interval:
     """Vectors of a stretch of the sequence with their places on the grid."""
 
@@ -109,14 +135,17 @@ def join_leaves(a: Interval, b: Interval, i: int, j: int, least: float) -> Itera
 def groups_of_length(sound: DataFrame, size: int, least: float) -> DataFrame:
     """Links and component of every distinct vector: ``of_vector, n_links, component_id``; all have ``size`` components."""
     spark = sound.sparkSession
-    distinct = sound.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
+    distinct = sound.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    # different vectors may share an id, so each gets a key; keys rise with ids, and the smallest key leads to the smallest id
+    distinct = (distinct.repartitionByRange("first_id").sortWithinPartitions("first_id")
+                .select("vector", F.monotonically_increasing_id().alias("key"), "copies", "first_id").checkpoint())
     count = distinct.count()
     reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
 
-    sample = distinct.select("first_id", "vector").sample(min(1.0, SAMPLE_ROWS / max(count, 1)), 5).limit(2 * SAMPLE_ROWS).toPandas()
+    sample = distinct.select("key", "vector").sample(min(1.0, SAMPLE_ROWS / max(count, 1)), 5).limit(2 * SAMPLE_ROWS).toPandas()
     learned = unit_rows(np.stack(sample["vector"])) if len(sample) else np.zeros((0, size))
     axes = np.linalg.eigh(learned.T @ learned)[1][:, ::-1][:, :GRID_DIMENSIONS]
-    keys = sorted(order_keys(learned @ axes, reach, sample["first_id"].to_numpy()))
+    keys = sorted(order_keys(learned @ axes, reach, sample["key"].to_numpy()))
     intervals = min(len(keys), -(-count // INTERVAL_ROWS))
     bounds = [keys[i * len(keys) // intervals] for i in range(1, intervals)]
 
@@ -137,13 +166,12 @@ def groups_of_length(sound: DataFrame, size: int, least: float) -> DataFrame:
                                                   pa.array([box.tolist()], pa.list_(pa.float64()))],
                                                  ["interval", "ids", "copies", "units", "box"])
 
-    pieces = distinct.mapInArrow(pack, "interval long, ids binary, copies binary, units binary, box array<double>").checkpoint()
+    pieces = distinct.drop("first_id").mapInArrow(pack, "interval long, ids binary, copies binary, units binary, box array<double>").checkpoint()
     wide = axes.shape[1]
     boxes = pieces.groupBy("interval").agg(*[F.min(F.col("box")[i]) for i in range(wide)],
                                            *[F.max(F.col("box")[i + wide]) for i in range(wide)]).orderBy("interval").toPandas().to_numpy()
-    pairs = near_intervals(boxes[:, 1:1 + wide], boxes[:, 1 + wide:], reach)
-    tasks = pd.DataFrame([(n, int(boxes[x, 0]), side) for n, (a, b) in enumerate(pairs) for side, x in ((0, a), (1, b)) if side == 0 or a != b],
-                         columns=["task", "of", "side"])
+    numbers = spark.createDataFrame(pd.DataFrame({"at": np.arange(len(boxes)), "of": boxes[:, 0].astype(np.int64)}), "at long, of long")
+    tasks = interval_tasks(spark, boxes[:, 1:1 + wide], boxes[:, 1 + wide:], reach).join(numbers, F.col("place") == F.col("at"))
 
     def join(sent: pd.DataFrame) -> pd.DataFrame:
         sides = []
@@ -166,13 +194,14 @@ def groups_of_length(sound: DataFrame, size: int, least: float) -> DataFrame:
         return pd.concat([pd.DataFrame({"a": links[:, 0], "b": links[:, 1], "near": 0}),
                           *[pd.DataFrame({"a": ids, "b": ids, "near": times}) for ids, times in near]])
 
-    joined = (pieces.join(spark.createDataFrame(tasks, "task long, of long, side long"), F.col("interval") == F.col("of"))
+    joined = (pieces.join(tasks.select("task", "of", "side"), F.col("interval") == F.col("of"))
               .groupBy("task").applyInPandas(join, "a long, b long, near long").checkpoint())
-    near = joined.groupBy(F.col("a").alias("near_id")).agg(F.sum("near").alias("near"))
-    roots = connected_components(joined.where("a != b").select("a", "b"))
-    return (distinct.join(near, F.col("first_id") == F.col("near_id"), "left").join(roots, F.col("first_id") == F.col("node"), "left")
+    near = joined.groupBy(F.col("a").alias("near_key")).agg(F.sum("near").alias("near"))
+    smallest = distinct.select(F.col("key").alias("root"), F.col("first_id").alias("smallest_id"))
+    roots = connected_components(joined.where("a != b").select("a", "b")).join(smallest, "root").drop("root")
+    return (distinct.join(near, F.col("key") == F.col("near_key"), "left").join(roots, F.col("key") == F.col("node"), "left")
             .select(F.col("vector").alias("of_vector"), (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                    F.coalesce("root", "first_id").alias("component_id")))
+                    F.coalesce("smallest_id", "first_id").alias("component_id")))
 
 
 def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",

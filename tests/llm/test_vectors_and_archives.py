@@ -42,6 +42,16 @@ def test_vectors_of_each_length_are_grouped_among_themselves(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
 
 
+def test_different_vectors_may_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "INTERVAL_ROWS", 2)
+    monkeypatch.setattr(vectors, "MOST_STRETCHES", 2)
+    rows = [(7, [1.0, 0.0, 0.0]), (7, [0.0, 1.0, 0.0]), (8, [1.0, 0.1, 0.0]), (9, [1.0, 0.0, 0.1]), (7, [0.0, 0.0, 1.0]), (3, [0.0, 0.1, 1.0]),
+            (5, [-1.0, 0.0, 0.0]), (5, [-1.0, 0.0, 0.0]), (None, [-1.0, 0.0, 0.0])]
+    got = vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in got) == [
+        (0, 0, 0), (3, 1, 3), (5, 1, 5), (5, 1, 5), (7, 0, 7), (7, 1, 3), (7, 2, 7), (8, 2, 7), (9, 2, 7)]
+
+
 def test_archive_round_trip(spark, scratch_dir):
     large = "<p>page</p>" * 40
     rows = [(5, "http://a/ b", large, 1), (3, "http://a", large, 1), (9, None, large, 1), (4, "u", "short", 1), (6, "u", "short", 1),
