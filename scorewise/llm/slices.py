@@ -112,6 +112,19 @@ def minimiser_runs(grams: np.ndarray, valid: np.ndarray, width: int,
     return windows[begins], windows[ends], anchor[begins]
 
 
+def join_equal_runs(grams: np.ndarray, part: np.ndarray, low: np.ndarray, high: np.ndarray,
+                    anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join neighbouring runs of one part whose minimisers are equal grams.
+
+    Where a text repeats one word or letter, each window has a minimiser of its own, and a run would hold one window.
+    """
+    if not len(low):
+        return low, high, anchor
+    breaks = (grams[anchor[1:]] != grams[anchor[:-1]]) | (low[1:] != high[:-1] + 1) | (part[low[1:]] != part[low[:-1]])
+    begins = np.concatenate(([0], np.flatnonzero(breaks) + 1))
+    return low[begins], high[np.append(begins[1:], len(low)) - 1], anchor[begins]
+
+
 def union_spans(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge overlapping or touching spans of each owner; returns owner, start and stop in order."""
     if not len(owner):

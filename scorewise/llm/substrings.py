@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorewise.llm import exchange
 from scorewise.llm.exchange import Packed, Strings, Verdict
-from scorewise.llm.slices import SliceHasher, first_equal_slice, minimiser_runs, runs_of, spread
+from scorewise.llm.slices import SliceHasher, first_equal_slice, join_equal_runs, minimiser_runs, runs_of, spread
 
 GRAM_WORDS = 4
 PIECE_BYTES = 2 << 20
@@ -66,6 +66,7 @@ def cut_windows(window: int, buckets: int, frequent: np.ndarray | None):
             grams = _gram_hashes(data, start, stop, gram)
             low, high, anchor = minimiser_runs(grams, piece[:len(piece) - window + 1] == piece[window - 1:],
                                                window - gram + 1, frequent)
+            low, high, anchor = join_equal_runs(grams, piece, low, high, anchor)
             offset = np.array([begin for _, begin, _ in held]) - (np.cumsum(lengths) - lengths)
             out.append((np.array([d for d, _, _ in held])[piece[low]], low + offset[piece[low]],
                         (grams[anchor] % np.uint64(buckets)).astype(np.int64),

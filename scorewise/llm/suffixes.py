@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scorewise.llm import exchange
 from scorewise.llm.exchange import Packed, Strings, Verdict
-from scorewise.llm.slices import SliceHasher, first_equal_slice, minimiser_runs, runs_of, spread
+from scorewise.llm.slices import SliceHasher, first_equal_slice, join_equal_runs, minimiser_runs, runs_of, spread
 
 GRAM_BYTES = 32
 PIECE_BYTES = 2 << 20
@@ -123,9 +123,9 @@ def cut_suffixes(window: int, frequent: np.ndarray | None, splitters: list[bytes
             lengths = np.array([len(part) for _, _, part in held])
             piece = np.repeat(np.arange(len(held)), lengths)
             at = np.arange(len(data) - gram + 1)
-            low, high, anchor = minimiser_runs(SliceHasher(data).hashes(at, at + gram),
-                                               piece[:len(piece) - window + 1] == piece[window - 1:],
-                                               window - gram + 1, frequent)
+            grams = SliceHasher(data).hashes(at, at + gram)
+            runs = minimiser_runs(grams, piece[:len(piece) - window + 1] == piece[window - 1:], window - gram + 1, frequent)
+            low, high, anchor = join_equal_runs(grams, piece, *runs)
             offset = np.array([begin for _, begin, _ in held]) - (np.cumsum(lengths) - lengths)
             strings = [data[x:b] + data[a:x] + (x - a).to_bytes(2) for a, b, x in
                        zip(low.tolist(), (high + window).tolist(), anchor.tolist())]
@@ -161,8 +161,9 @@ def judge_suffixes(window: int):
         total = np.zeros(len(strings), np.int64)
         for number, row in zip(entry, rows):
             total += np.bincount(number, row.count, len(strings)).astype(np.int64)
-        members = np.bincount(group)[group]
-        mixed, alone = np.flatnonzero(members > 1), np.flatnonzero((members == 1) & (total > 1))
+        # windows can be equal within one string only if its first gram comes back in it
+        compared = (np.bincount(group)[group] > 1) | np.fromiter((s.find(s[:gram], 1) > 0 for s in strings), bool, len(strings))
+        mixed, alone = np.flatnonzero(compared), np.flatnonzero(~compared & (total > 1))
         contexts = [_context(strings[i]) for i in mixed.tolist()]
         length = np.fromiter(map(len, contexts), np.int64, len(contexts))
         origin = np.cumsum(length) - length

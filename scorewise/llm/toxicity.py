@@ -87,10 +87,16 @@ class Scorer:
                 harmless.append((begin, end))
             if term in self._model.weights:
                 found[begin] = max(found.get(begin, 0.0), self._model.weights[term])
-        for begin, end in harmless:
-            for place in [p for p in found if begin <= p < end]:
-                del found[place]
-        return found
+        harmless.sort()
+        at = cancelled_to = 0
+        kept = {}
+        for place in sorted(found):
+            while at < len(harmless) and harmless[at][0] <= place:
+                cancelled_to = max(cancelled_to, harmless[at][1])
+                at += 1
+            if place >= cancelled_to:
+                kept[place] = found[place]
+        return kept
 
     def evidence(self, folded: str) -> tuple[float, float]:
         """Summed weight, and summed weight for the length of the text, on scales that flatten out."""

@@ -138,6 +138,13 @@ def test_decontamination_leaves_clean_and_odd_documents(spark):
     assert decontaminate.find_test_items(frame.limit(0), items).count() == 0
 
 
+def test_phrases_cancel_the_terms_that_begin_in_them():
+    scorer = toxicity.Scorer(toxicity.ToxicityModel({" vile ": 2.0, " rot": 1.0}, frozenset({" not vile ", " vile weed "})))
+    assert list(scorer.hits(" vile not vile weed rotten vile ").values()) == [2.0, 1.0, 2.0]
+    assert not scorer.hits(" not vile " * 3)
+    assert len(scorer.hits(" not vile and vile " * 100_000)) == 100_000
+
+
 def test_toxicity_learns_terms_folds_disguises_and_respects_exceptions(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("bcdfgaeou", k=6)) for _ in range(400)]

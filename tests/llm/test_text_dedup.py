@@ -76,6 +76,22 @@ def test_byte_strings_match_a_plain_version(spark, seed):
     assert got == plain_bytes(rows, 80)
 
 
+def test_texts_that_repeat_themselves_match_plain_versions(spark):
+    texts = ["y" * 500, "y" * 500, "ab" * 300, "cat dog " * 90, "z" * 81, "z" * 80 + "q", "dog cat " * 60 + "end", "no " * 21, "a b c " * 30 + "x " * 30, "w" * 300 + "v" * 300]
+    rows = [(i, text) for i, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).checkpoint()
+    words = {r.doc_id: (r.n_words, r.n_removed, digest(r.kept_text.encode())) for r in substrings.remove_repeated_windows(frame, window=20).collect()}
+    assert words == plain_windows(rows, 20)
+    kept = suffixes.remove_repeated_bytes(frame, window=80).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, digest(bytes(r.kept_bytes))) for r in kept} == plain_bytes(rows, 80)
+
+
+@pytest.mark.parametrize("operator, text", [(substrings, b"word " * 400_000), (suffixes, b"a" * 2_000_000)])
+def test_a_long_run_of_one_word_or_letter_is_one_string_a_piece(operator, text):
+    cut = substrings.cut_windows(50, 8, None) if operator is substrings else suffixes.cut_suffixes(200, None, [])
+    assert len(cut([text]).text) <= 2
+
+
 def test_line_blocks_match_a_plain_version(spark):
     rows = documents(3)
     kept = lines.remove_repeated_lines(spark.createDataFrame(rows, COLUMNS).repartition(3).checkpoint())
