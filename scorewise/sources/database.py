@@ -14,15 +14,20 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorewise.operators.ranking import checkpoint_reliably, rank_within
+
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 10_000
+STAGED_ROW = "staged_row"
+_PIECE = "__piece"
 WRITE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 
 
@@ -53,42 +58,54 @@ def read_query(spark: SparkSession, query: str, url: str | None = None,
     return decimals_as_doubles(df)
 
 
+def piece_starts(spark: SparkSession, table: str, column: str, rows_per_piece: int = CHUNK_ROWS,
+                 url: str | None = None, properties: Mapping[str, str] | None = None) -> list[int]:
+    """Smallest value of the whole-number ``column`` in each piece of about ``rows_per_piece`` rows, in order.
+
+    The database cuts its rows by rank, so pieces are even however unevenly the values lie. One number per piece
+    comes back.
+    """
+    ranked = f"SELECT {column} AS v, ROW_NUMBER() OVER (ORDER BY {column}) AS r FROM {table} WHERE {column} IS NOT NULL"
+    starts = read_query(spark, f"SELECT DISTINCT v FROM ({ranked}) ranked WHERE MOD(r, {int(rows_per_piece)}) = {1 % int(rows_per_piece)}",
+                        url, properties)
+    return sorted(int(row[0]) for row in starts.collect())
+
+
+def piece_conditions(column: str, starts: Sequence[int]) -> list[str]:
+    """SQL conditions that put every row into exactly one piece; NULLs have one of their own."""
+    below = [f"{column} < {stop}" for stop in starts[1:]] + [f"{column} IS NOT NULL"]
+    return [f"{column} IS NULL", *(f"{column} >= {start} AND {end}" for start, end in zip(starts, below))]
+
+
 def read_in_pieces(spark: SparkSession, table: str, column: str, rows_per_piece: int = CHUNK_ROWS,
                    url: str | None = None, properties: Mapping[str, str] | None = None,
-                   log_pieces: bool = True) -> DataFrame:
-    """Read a large table (or ``(subquery) alias``) in parallel pieces and combine them, decimals as doubles.
-
-    The row count and the range of the numeric ``column`` come from one aggregate query. The
-    range is cut into ``ceil(count / rows_per_piece)`` equal strides, each read by its own task
-    (a retried task re-reads its stride, and Spark keeps only one attempt's rows), and every
-    piece is fetched ``rows_per_piece`` rows at a time. A catalog table is read by file splits
-    instead. Row counts per piece and in total are logged.
+                   log_pieces: bool = True, connections: int = 16) -> DataFrame:
+    """Read a large table (or ``(subquery) alias``) in pieces and combine them, decimals as doubles.
+
+    A database is read in ranges of the whole-number ``column`` that hold about ``rows_per_piece`` rows each
+    (more where one value has more), over at most ``connections`` connections at a time. A catalog table is
+    spread over ranges of the column instead. A retried task reads its pieces again, and Spark keeps only one
+    attempt's rows. With ``log_pieces`` the rows are stored as they are read, and the row count of each piece
+    and in total is logged from there, so that the source is read once.
     """
     if url:
-        bounds = _jdbc(spark, url, properties).option(
-            "query", f"SELECT COUNT(*) AS n, MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").load().first()
-    else:
-        bounds = spark.table(table).agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"),
-                                         F.max(column).alias("hi")).first()
-    n, lo, hi = int(bounds["n"] or 0), bounds["lo"], bounds["hi"]
-    pieces = max(1, math.ceil(n / rows_per_piece))
-    if url:
-        df = (_jdbc(spark, url, properties).option("dbtable", table).option("partitionColumn", column)
-              .option("lowerBound", int(lo if lo is not None else 0)).option("upperBound", int(hi if hi is not None else 0) + 1)
-              .option("numPartitions", pieces).option("fetchsize", rows_per_piece).load())
+        conditions = piece_conditions(column, piece_starts(spark, table, column, rows_per_piece, url, properties))
+        fetched = {**(properties or {}), "fetchsize": str(rows_per_piece)}
+        df = spark.read.jdbc(url, table, predicates=conditions, properties=fetched)
+        df = df.withColumn(_PIECE, F.spark_partition_id()).coalesce(connections)
     else:
-        # catalog tables are split by their files; the columnar reader fetches at most
-        # spark.sql.parquet.columnarReaderBatchSize (4096 by default) rows at a time
-        df = spark.table(table)
+        pieces = max(1, math.ceil(spark.table(table).count() / rows_per_piece))
+        df = spark.table(table).repartitionByRange(pieces, column).withColumn(_PIECE, F.spark_partition_id())
     df = decimals_as_doubles(df)
     if log_pieces:
-        counts = df.groupBy(F.spark_partition_id().alias("piece")).agg(F.count(F.lit(1)).alias("rows"))
+        df = checkpoint_reliably(df)
+        counts = df.groupBy(_PIECE).count().orderBy(_PIECE)
         total = 0
-        for row in counts.orderBy("piece").collect():          # one row per piece
-            total += row["rows"]
-            log.info("piece %d: %d rows", row["piece"], row["rows"])
-        log.info("read %d rows in %d pieces", total, pieces)
-    return df
+        for row in counts.toLocalIterator():                   # one row per piece
+            total += row["count"]
+            log.info("piece %d: %d rows", row[_PIECE], row["count"])
+        log.info("read %d rows in pieces of about %d", total, rows_per_piece)
+    return df.drop(_PIECE)
 
 
 def write_table(df: DataFrame, table: str, mode: str = "fail", url: str | None = None,
@@ -103,7 +120,6 @@ def write_table(df: DataFrame, table: str, mode: str = "fail", url: str | None =
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")
     if index_col:
-        from scorewise.operators.ranking import rank_within
         df = rank_within(df, [], index_order or [], index_col).withColumn(index_col, F.col(index_col) - 1)
     if url:
         writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode(WRITE_MODES[mode])
@@ -117,21 +133,52 @@ def write_table(df: DataFrame, table: str, mode: str = "fail", url: str | None =
     log.info("wrote %s with mode %s", table, mode)
 
 
+def execute(spark: SparkSession, statement: str, url: str | None = None, properties: Mapping[str, str] | None = None) -> None:
+    """Run one statement where the tables live: in the database at ``url``, or in the session catalog."""
+    if not url:
+        spark.sql(statement)
+        return
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        stmt = conn.createStatement()
+        stmt.executeUpdate(statement)
+        stmt.close()
+    finally:
+        conn.close()
+
+
+def insert_once(spark: SparkSession, staging: str, table: str, columns: Sequence[str], url: str | None = None,
+                properties: Mapping[str, str] | None = None) -> None:
+    """Add the rows of a staging table to ``table`` in one statement, each ``staged_row`` number once."""
+    names = ", ".join(columns)
+    execute(spark, f"INSERT INTO {table} ({names}) SELECT {names} FROM (SELECT {names}, ROW_NUMBER() OVER "
+                   f"(PARTITION BY {STAGED_ROW} ORDER BY {STAGED_ROW}) AS copy_number FROM {staging}) staged WHERE copy_number = 1",
+            url, properties)
+
+
 def write_in_batches(df: DataFrame, table: str, batch_rows: int = CHUNK_ROWS, url: str | None = None,
                      properties: Mapping[str, str] | None = None) -> None:
-    """Append ``df`` to ``table`` in batches of at most ``batch_rows`` rows.
+    """Append ``df`` to ``table`` in batches of at most ``batch_rows`` rows, none of them twice.
 
-    With JDBC each task inserts its rows ``batch_rows`` per statement inside one transaction
-    (isolation level READ_COMMITTED), so a retried task rolls back its uncommitted batches.
-    On the catalog every written file holds at most ``batch_rows`` rows and files are
-    committed once per job. NaN scores are stored as NULL, as SQL databases do.
+    With JDBC the rows are numbered and stored first, then go in batches to a staging table of their own.
+    A task that runs again may repeat rows there, with the same numbers. One last statement moves each number
+    to ``table`` once, and the staging table is dropped. On the catalog every written file holds at most
+    ``batch_rows`` rows and files are committed once per job. NaN scores are stored as NULL, as SQL databases do.
     """
     clean = df.select(*[F.when(~F.isnan(F.col(f.name)), F.col(f.name)).alias(f.name)
                         if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
                         for f in df.schema.fields])
     if url:
-        props = {"isolationLevel": "READ_COMMITTED", **(properties or {})}
-        write_table(clean, table, "append", url, props, batch_rows=batch_rows)
+        staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+        numbered = checkpoint_reliably(clean.withColumn(STAGED_ROW, F.monotonically_increasing_id()))
+        write_table(clean.limit(0), table, "append", url, properties)          # creates the table if it is missing
+        write_table(numbered, staging, "fail", url, properties, batch_rows=batch_rows)
+        insert_once(spark=df.sparkSession, staging=staging, table=table, columns=clean.columns, url=url, properties=properties)
+        execute(df.sparkSession, f"DROP TABLE {staging}", url, properties)
     else:
         clean.write.mode("append").option("maxRecordsPerFile", batch_rows).saveAsTable(table)
     log.info("appended to %s in batches of at most %d rows", table, batch_rows)
@@ -144,20 +191,7 @@ def delete_rows(spark: SparkSession, table: str, predicate: str, url: str | None
     Catalog tables in formats without row deletes are not changed in place; use
     :func:`scorewise.operators.cleaning.remove_where` and write the kept rows to a new table.
     """
-    if url:
-        jvm = spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k, v in (properties or {}).items():
-            props.setProperty(k, v)
-        conn = jvm.java.sql.DriverManager.getConnection(url, props)
-        try:
-            stmt = conn.createStatement()
-            stmt.executeUpdate(f"DELETE FROM {table} WHERE {predicate}")
-            stmt.close()
-        finally:
-            conn.close()
-    else:
-        spark.sql(f"DELETE FROM {table} WHERE {predicate}")
+    execute(spark, f"DELETE FROM {table} WHERE {predicate}", url, properties)
 
 
 def extract_snapshot(spark: SparkSession, table: str, column: str, raw_dir: str, url: str | None = None,

@@ -90,7 +90,21 @@ def test_queries_pieces_and_batches(spark, schema_name):
     assert dict(scanned.dtypes)["amount"] == "double" and scanned.count() == 11
     pieces = db.read_in_pieces(spark, table, "id", rows_per_piece=1000)
     assert sorted(pieces.collect()) == sorted(db.decimals_as_doubles(source).collect())
+    starts = db.piece_starts(spark, table, "id", 100)
+    assert starts[0] == 1 and len(starts) == 26
+    sizes = [spark.table(table).where(condition).count() for condition in db.piece_conditions("id", starts)]
+    assert sum(sizes) == 2501 and max(sizes) <= 101 and sizes[0] == 0
     scores = spark.createDataFrame([(1, float("nan")), (2, 0.5), (3, None)], "id long, score double")
     db.write_in_batches(scores, f"{schema_name}.scores", batch_rows=2)
     assert sorted(spark.table(f"{schema_name}.scores").collect()) == sorted(
         spark.createDataFrame([(1, None), (2, 0.5), (3, None)], "id long, score double").collect())
+
+
+def test_repeated_staging_rows_are_added_once(spark, schema_name):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id long, name string")
+    staged = rows.coalesce(1).withColumn(db.STAGED_ROW, F.monotonically_increasing_id()).checkpoint()
+    db.write_table(rows, f"{schema_name}.target", "fail")
+    db.write_table(staged, f"{schema_name}.staging", "fail")
+    db.write_table(staged, f"{schema_name}.staging", "append")      # a task that committed and then ran again
+    db.insert_once(spark, f"{schema_name}.staging", f"{schema_name}.target", rows.columns)
+    assert sorted(spark.table(f"{schema_name}.target").collect(), key=str) == sorted(rows.collect() * 2, key=str)
