@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 _TWO_63 = 9.2e18          # below this a double converts to a 64-bit integer exactly
 _TWO_53 = 9007199254740992.0
+_MOST_DIGITS = 310        # more than any double has
+_NEAR_PLACES = 18         # up to here, rounding works on a decimal
 _LAST_DIGITS = 37         # of a longer integer, rounding only changes these
 SUFFIXES = ["K", "M", "B", "T", "P"]
 
@@ -134,6 +136,21 @@ def rounded_integer(x: Column, whole: Column, places: Column, max_places: int =
     return magnitude.cast("decimal(38,0)")
 
 
+def rounded_far(digits: Column, zeros: Column) -> Column:
+    """Digits of an integer rounded to a multiple of ten to the power of ``zeros`` (above 0), ties to even."""
+    zeros = F.least(zeros, F.lit(_MOST_DIGITS)).cast("int")
+    head = F.when(F.length(digits) > zeros, F.substring(digits, F.lit(1), F.length(digits) - zeros)).otherwise("0")
+    rest = F.when(F.length(digits) > zeros, F.right(digits, zeros)).otherwise(F.lpad(digits, zeros, F.lit("0")))
+    half = F.rpad(F.lit("5"), zeros, F.lit("0"))
+    nines = F.length(F.regexp_extract(head, "(9*)$", 1))
+    stem = F.substring(head, F.lit(1), F.length(head) - nines)      # the digits before the last nines
+    last = F.coalesce(F.right(stem, F.lit(1)).try_cast("int"), F.lit(0)) + 1
+    raised = F.concat(F.substring(stem, F.lit(1), F.length(stem) - 1), last.cast("string"), F.repeat(F.lit("0"), nines))
+    up = (rest > half) | ((rest == half) & (F.right(head, F.lit(1)).cast("int") % 2 == 1))
+    rounded = F.when(up, raised).otherwise(head)
+    return F.when(rounded == "0", rounded).otherwise(F.concat(rounded, F.repeat(F.lit("0"), zeros)))
+
+
 def separated(x: Column, places: Column) -> Column:
     """Round to ``places`` decimals (exact, ties to even), truncate to an integer, group thousands.
 
@@ -146,7 +163,9 @@ def separated(x: Column, places: Column) -> Column:
         return F.when(F.length(digits) > _LAST_DIGITS, F.concat(
             F.substring(digits, F.lit(1), F.length(digits) - _LAST_DIGITS), F.lpad(rounded, _LAST_DIGITS, "0"))).otherwise(rounded)
 
-    whole = computed_once(truncated_text(F.abs(x)), rounded_digits)
+    far = places < -_NEAR_PLACES
+    whole = computed_once(truncated_text(F.abs(x)), lambda digits: F.when(
+        far, rounded_far(digits, F.when(far, -places.cast("long")))).otherwise(rounded_digits(digits)))
     grouped = F.reverse(F.regexp_replace(F.reverse(whole), r"(\d{3})(?=\d)", "$1 "))
     signed = F.when((x < 0) & (whole != "0"), F.concat(F.lit("-"), grouped)).otherwise(grouped)
     return F.when(is_finite(x) & places.isNotNull(), signed)

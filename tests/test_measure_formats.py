@@ -6,10 +6,14 @@ import calendar
 import datetime as dt
 import math
 import os
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from scorewise.functions import numbers
 from scorewise.plans import reports
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -70,6 +74,16 @@ def test_formatting_report_matches_python(spark, data_dir, folder):
     assert not bad, bad[:3]
 
 
+def test_far_places_round_exactly(spark):
+    values = [0.0, 1.0, -4.9e18, 5e18, 5.1e18, 1.5e19, 2.5e19, -9.96e19, 9.5e19, 9.99e22, 1.2345e30, 1e300, 1.5e308]
+    rows = [(v, p) for v in values for p in (-19, -20, -22, -30, -300, -308, -309, -2_000_000_000, -2_147_483_648)]
+    frame = spark.createDataFrame(rows, "x double, places int")
+    for r in frame.withColumn("text", numbers.separated(F.col("x"), F.col("places"))).collect():
+        step = 10 ** min(-r.places, 310)
+        expected = round(Fraction(int(r.x), step)) * step           # ties to even, on whole numbers
+        assert r.text == f"{expected:,}".replace(",", " "), (r.x, r.places)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_separated_and_percentages_match_python(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
