@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewise.operators.ranking import broadcast_if_small
+from scorewise.operators.ranking import broadcast_if_small, checkpoint_reliably
 from scorewise.operators.trees import clean_nodes, score_with_trees
 
 MOST_NODES = 1_000_000
@@ -52,7 +52,7 @@ def explain_scores(rows: DataFrame, nodes: DataFrame, features: Sequence[str], i
     The contributions and the base score add up to the score. A way is fixed by its leaf, so rows are only scored and looked up.
     """
     reached = score_with_trees(rows, nodes, features, id_col).drop("score")
-    return reached.join(broadcast_if_small(leaf_contributions(nodes)), ["model_name", "leaf_node"]).select(
+    return reached.join(broadcast_if_small(checkpoint_reliably(leaf_contributions(nodes))), ["model_name", "leaf_node"]).select(
         id_col, "model_name", "feature", "contribution", "base_score", "score")
 
 
