@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewise.operators.ranking import checkpoint_reliably, join_on_keys, rank_within, running_totals
+from scorewise.operators.ranking import (
+    BROADCAST_MAX_ROWS, checkpoint_reliably, join_on_keys, rank_within, running_totals)
 
 
 # Sums of doubles depend on the order in which partitions are combined, so they can differ in
@@ -25,6 +26,10 @@ from scorewise.operators.ranking import checkpoint_reliably, join_on_keys, rank_
 STABLE_DIGITS = 13
 # Share of a column's sum of squares below which its variance is a rounding error.
 CONSTANT = 1e-12
+# Cells that bin tables divide the scores from 0 to 1 into before they rank any row.
+SCORE_CELLS = 4096
+# Rows of one cell that a single task may sort; larger cells are ranked over many tasks.
+CELL_ROWS = 1_000_000
 
 
 def stable(x: Column) -> Column:
@@ -143,36 +148,59 @@ def score_bins(scores: DataFrame, by: Sequence[str], bins: int = 10, score: str
     return ranked.withColumn("bin", bin_from_rank(F.col("rank"), F.col(size_col), bins, drop_top_row))
 
 
+def score_cells(scores: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Rows, events and score sums of each group per narrow cell of scores, with the rows that rank above the cell.
+
+    At most ``SCORE_CELLS + 2`` rows per group, whatever the size of the table. Scores outside 0 to 1 share the two outer cells.
+    """
+    cells = scores.groupBy(*by, _cell_of(score).alias("_cell")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(label).cast("long").alias("_events"), F.sum(score).alias("_score_sum"))
+    down = Window.partitionBy(*by).orderBy(F.col("_cell").desc())
+    return checkpoint_reliably(cells.select(
+        "*", (F.sum("_rows").over(down) - F.col("_rows")).alias("_above"), F.sum("_rows").over(Window.partitionBy(*by)).alias("_n")))
+
+
+def _cell_of(score: str) -> Column:
+    """Number of a score's cell: higher scores never have a lower one. NaN ranks highest and NULL lowest."""
+    # scaling by a power of two is exact, so equal scores stay together and order is kept
+    cell = F.floor(F.least(F.greatest(F.col(score).cast("double"), F.lit(-0.5)), F.lit(1.0)) * F.lit(float(SCORE_CELLS)))
+    return F.coalesce(F.greatest(F.when(F.col(score).isNotNull(), cell), F.lit(-1).cast("long")), F.lit(-1).cast("long"))
+
+
 def bin_table(scores: DataFrame, by: Sequence[str], bins: int = 10, class_weight: float = 1.0,
               score: str = "score", label: str = "label", tie_id: str = "score_id",
-              drop_top_row: bool = False, predicted_name: str = "predicted") -> DataFrame:
+              drop_top_row: bool = False, predicted_name: str = "predicted", cells: DataFrame | None = None) -> DataFrame:
     """Predicted against observed events per rank bin, one row per group and bin 1..B.
 
     Percentages divide by the nominal bin size ``N / B``, so they may exceed 100. Empty bins are
     kept with zero counts and a NULL mean score. ``predicted_name`` names the predicted columns
     (``predicted`` for decile tables, ``expected`` for percentile tables).
-    """
-    ranked = rank_rows(scores, by, score, tie_id, "rank", "_n")
-    return bin_table_from_ranked(ranked, by, bins, class_weight, score, label, tie_id, drop_top_row,
-                                 predicted_name)
-
 
-def bin_table_from_ranked(ranked: DataFrame, by: Sequence[str], bins: int = 10, class_weight: float = 1.0,
-                          score: str = "score", label: str = "label", tie_id: str = "score_id",
-                          drop_top_row: bool = False, predicted_name: str = "predicted",
-                          rank_col: str = "rank", size_col: str = "_n") -> DataFrame:
-    """:func:`bin_table` over rows already numbered by :func:`rank_rows` (with group sizes).
-
-    Several bin tables (deciles, percentiles) can share one ranked, checkpointed frame, so the
-    range shuffle that numbers the rows happens once.
+    A cell of scores that lies within one bin is added up whole; only rows of cells that a bin edge
+    cuts are ranked. Tables of several bin counts can share the ``cells`` from :func:`score_cells`.
     """
-    binned = ranked.withColumn("bin", bin_from_rank(F.col(rank_col), F.col(size_col), bins, drop_top_row))
-    per_bin = binned.groupBy(*by, "bin").agg(
-        F.max(size_col).alias("_n"),
-        F.count(tie_id).alias("counts"),
-        F.sum(label).cast("long").alias("observed_count"),
-        F.sum(score).alias("_score_sum"),
-    )
+    cells = score_cells(scores, by, score, label) if cells is None else cells
+
+    def bin_at(rank: Column) -> Column:
+        return bin_from_rank(rank, F.col("_n"), bins, drop_top_row)
+
+    one_bin = bin_at(F.col("_above") + 1).eqNullSafe(bin_at(F.col("_above") + F.col("_rows")))
+    whole = cells.where(one_bin).select(*by, bin_at(F.col("_above") + 1).alias("bin"), "_n", "_rows", "_events", "_score_sum")
+    cut = cells.where(~one_bin)                                           # at most B - 1 cells per group
+    number, largest = cut.agg(F.count(F.lit(1)), F.max("_rows")).first()
+    cut = cut.select(*by, "_cell", "_above", "_n")
+    rows = join_on_keys(scores.select(*by, score, label, tie_id, _cell_of(score).alias("_cell")),
+                        F.broadcast(cut) if number <= BROADCAST_MAX_ROWS else cut, [*by, "_cell"])
+    if (largest or 0) <= CELL_ROWS:
+        ranked = rows.withColumn("_rank", F.row_number().over(
+            Window.partitionBy(*by, "_cell").orderBy(*_score_order(score, tie_id))))
+    else:
+        ranked = rank_rows(rows, [*by, "_cell"], score, tie_id, "_rank")
+    single = ranked.select(*by, bin_at(F.col("_above") + F.col("_rank")).alias("bin"), "_n", F.lit(1).cast("long").alias("_rows"),
+                           F.col(label).cast("long").alias("_events"), F.col(score).alias("_score_sum"))
+    per_bin = whole.unionByName(single).groupBy(*by, "bin").agg(
+        F.max("_n").alias("_n"), F.sum("_rows").alias("counts"), F.sum("_events").alias("observed_count"),
+        F.sum("_score_sum").alias("_score_sum"))
     # at most B rows per group: gather them once, so that empty bins need no join with a second read
     sums = F.struct("counts", "observed_count", "_score_sum")
     groups = per_bin.groupBy(*by).agg(F.max("_n").alias("_n"), F.map_from_entries(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -118,3 +119,24 @@ def test_correlation_pairwise_complete(spark):
     assert r[("x", "y")] == pytest.approx(0.5) and r[("x", "z")] == pytest.approx(-1.0)
     assert r[("y", "z")] == pytest.approx(-0.5) and r[("z", "y")] == pytest.approx(-0.5)
     assert r[("x", "x")] == 1.0 and r[("c", "x")] is None and r[("c", "c")] is None
+
+
+@pytest.mark.parametrize("cell_rows", [0, 1_000_000])
+@pytest.mark.parametrize("drop_top_row", [False, True])
+def test_bins_over_score_cells_equal_plain_ranking(spark, monkeypatch, cell_rows, drop_top_row):
+    monkeypatch.setattr(ev, "CELL_ROWS", cell_rows)
+    rng = random.Random(4)
+    kinds = {"tied": lambda: rng.choice([0.0, 0.25, 0.25, 1.0]), "close": lambda: 0.5 + rng.randrange(50) / 1e6,
+             "spread": rng.random, None: lambda: rng.choice([-3.5, -1e-9, 0.1, 1.5, 40.0, float("inf")])}
+    rows = [(i, g, make(), rng.randint(0, 1)) for g, make in kinds.items() for i in rng.sample(range(10_000), 150)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {(r["g"], r["bin"]): (r["counts"], r["observed_count"], r["predicted_count"])
+           for r in ev.bin_table(df, ["g"], bins=7, drop_top_row=drop_top_row).collect()}
+    assert len(got) == 7 * len(kinds)
+    for group in kinds:
+        ordered = sorted((r for r in rows if r[1] == group), key=lambda r: (-r[2], r[0]))
+        for bin_ in range(1, 8):
+            inside = [r for k, r in enumerate(ordered, 0 if drop_top_row else 1) if -(-k * 7 // len(ordered)) == bin_]
+            counts, observed, predicted = got[group, bin_]
+            assert (counts, observed) == (len(inside), sum(r[3] for r in inside))
+            assert predicted == pytest.approx(sum(r[2] for r in inside))
