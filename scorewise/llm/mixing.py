@@ -8,6 +8,7 @@ gradient needs only the totals over all documents, and a document's rate follows
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from scorewise.llm import ship_package, tokens
 from scorewise.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 FEATURES = 2048
 LEAST_TEXTS = 50
 
@@ -114,18 +117,37 @@ def rate_after(steps: list[np.ndarray]) -> Column:
         F.zip_with("posterior", move, lambda p, x: p * x), F.lit(0.0), lambda total, x: total + x)))
 
 
+def domain_totals(members: DataFrame, domains: int, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens of each domain after the steps, and the spread of the documents that still have a rate."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, spread = np.zeros(domains), np.zeros((domains, domains))
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 1000):
+                part = batch.slice(begin, 1000)
+                size, rate = (part.column(i).to_numpy(zero_copy_only=False).astype(float) for i in (0, 2))
+                posterior = part.column(1).flatten().to_numpy().reshape(-1, domains)
+                weighted = posterior * size[:, None]
+                total += rate @ weighted
+                spread += posterior[rate > 0].T @ weighted[rate > 0]
+        values = np.concatenate((total, spread.ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
+
+    rows = (members.select("tokens", "posterior", rate_after(steps).alias("rate")).mapInArrow(add, "place long, value double")
+            .groupBy("place").agg(F.sum("value").alias("value")).toPandas())
+    values = np.zeros(domains + domains ** 2)
+    values[rows["place"].to_numpy(np.int64)] = rows["value"].to_numpy(float)
+    return values[:domains], values[domains:].reshape(domains, domains)
+
+
 def fit_rates(members: DataFrame, domains: int, targets: np.ndarray | None, temper: float, most_steps: int = 30) -> list[np.ndarray]:
     """Steps of the projected gradient that bring the expected totals of the domains to their targets.
 
     Steps are scaled by the spread of the documents that still have a rate, and halved if they overshoot.
+    A warning tells by how much targets are missed that no rates of zero or more were found to meet.
     """
     def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        rated = members.select("tokens", "posterior", rate_after(steps).alias("rate"))
-        p = [F.col("posterior")[i] for i in range(domains)]
-        sums = [F.sum(F.col("rate") * F.col("tokens") * x) for x in p]
-        spread = [F.sum(F.when(F.col("rate") > 0, F.col("tokens") * x * y)) for x in p for y in p]
-        row = np.array([x or 0.0 for x in rated.agg(*sums, *spread).first()])
-        return row[:domains], row[domains:].reshape(domains, domains)
+        return domain_totals(members, domains, steps)
 
     now, spread = totals([])
     if now.sum() == 0:
@@ -147,6 +169,9 @@ def fit_rates(members: DataFrame, domains: int, targets: np.ndarray | None, temp
             now, spread, length = then, then_spread, min(1.0, 2 * length)
         elif (length := length / 2) < 1e-3:
             break
+    missed = np.abs(wanted - now).max() / wanted.sum()
+    if missed > 1e-3:
+        log.warning("a domain's share of tokens misses its target by %.2f %% of all tokens", 100 * missed)
     return steps
 
 

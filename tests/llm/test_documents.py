@@ -188,6 +188,23 @@ def test_mixing_meets_targets_with_rates_of_zero_or_more(spark):
     assert 1.2 < uses < 1.4
 
 
+def test_rates_of_many_domains_meet_targets_and_a_miss_is_told(spark, caplog):
+    rng = np.random.default_rng(3)
+    domains, sizes = 200, rng.integers(0, 500, 3000)
+    posteriors = 0.9 * np.eye(domains)[rng.integers(0, domains, 3000)] + 0.1 * rng.dirichlet(np.ones(domains), 3000)
+    members = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(sizes, posteriors)], "tokens long, posterior array<double>")
+    targets = rng.uniform(1, 2, domains)
+    rates = np.ones(len(sizes))
+    for step in mixing.fit_rates(members, domains, targets, 1.0):
+        rates = np.maximum(0, rates + posteriors @ step)
+    totals = (rates * sizes) @ posteriors
+    assert np.abs(totals / totals.sum() - targets / targets.sum()).max() < 1e-5
+    assert not caplog.records
+    alike = spark.createDataFrame([(10, [0.5, 0.5])] * 4, "tokens long, posterior array<double>")
+    mixing.fit_rates(alike, 2, np.array([0.9, 0.1]), 1.0)
+    assert "misses its target" in caplog.text
+
+
 def test_a_rare_domain_is_learned_and_an_unknown_target_is_an_error(spark):
     rng = random.Random(10)
     rows = [(i, " ".join("".join(rng.choices("fghij" if i % 1000 == 7 else "abcde", k=5)) for _ in range(30)), "rare" if i % 1000 == 7 else "common")
