@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from scorewise.llm.slices import SliceHasher, first_equal_slice, join_equal_runs
 
 GRAM_BYTES = 32
 PIECE_BYTES = 2 << 20
+# Ranges that splitters are learned for; a larger corpus divides each range further by the hash of the gram.
+MOST_RANGES = 4096
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -112,8 +115,11 @@ def _pieces(texts: list[bytes], overlap: int) -> Iterator[list[tuple[int, int, b
         yield held
 
 
-def cut_suffixes(window: int, frequent: np.ndarray | None, splitters: list[bytes]):
-    """Cutter of anchored suffixes; the bucket is the range of the suffix between the splitters."""
+def cut_suffixes(window: int, frequent: np.ndarray | None, splitters: list[bytes], shares: int = 1):
+    """Cutter of anchored suffixes; the bucket is the range of the suffix between the splitters, and its share there.
+
+    Suffixes that begin with the same gram always fall in one bucket.
+    """
     gram = min(GRAM_BYTES, window)
 
     def cut(texts: list[bytes]) -> Strings:
@@ -130,7 +136,8 @@ def cut_suffixes(window: int, frequent: np.ndarray | None, splitters: list[bytes
             strings = [data[x:b] + data[a:x] + (x - a).to_bytes(2) for a, b, x in
                        zip(low.tolist(), (high + window).tolist(), anchor.tolist())]
             out.append((np.array([d for d, _, _ in held])[piece[low]], low + offset[piece[low]],
-                        np.array([bisect_right(splitters, s[:gram]) for s in strings], np.int64), strings))
+                        np.array([bisect_right(splitters, s[:gram]) * shares + crc32(s[:gram]) % shares for s in strings],
+                                 np.int64), strings))
         if not out:
             return Strings(*[np.zeros(0, np.int64)] * 3, [])
         return Strings(*[np.concatenate([x[i] for x in out]) for i in range(3)], [s for x in out for s in x[3]])
@@ -227,8 +234,10 @@ def remove_repeated_bytes(documents: DataFrame, id_column: str = "doc_id", text_
         return SliceHasher(data).hashes(at, at + gram)
 
     frequent = exchange.frequent_grams(texts, count, grams)
-    splitters = range_splitters(texts, count, max(1, 3 * size // exchange.BUCKET_BYTES), window, frequent)
-    spans = exchange.repeated_spans(texts, cut_suffixes(window, frequent, splitters), judge_suffixes(window), front_code)
+    buckets = max(1, 3 * size // exchange.BUCKET_BYTES)
+    shares = -(-buckets // MOST_RANGES)
+    splitters = range_splitters(texts, count, -(-buckets // shares), window, frequent)
+    spans = exchange.repeated_spans(texts, cut_suffixes(window, frequent, splitters, shares), judge_suffixes(window), front_code)
     names = [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept_bytes")]
     joined = exchange.with_spans(documents.select(names), spans, id_column, text_column)
     raw = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")

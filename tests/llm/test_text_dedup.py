@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from corpora import COLUMNS, documents
 
-from scorewise.llm import lines, slices, substrings, suffixes
+from scorewise.llm import exchange, lines, slices, substrings, suffixes
 
 
 def digest(data: bytes) -> str:
@@ -76,6 +76,14 @@ def test_byte_strings_match_a_plain_version(spark, seed):
     assert got == plain_bytes(rows, 80)
 
 
+def test_ranges_divided_by_gram_match_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(suffixes, "MOST_RANGES", 3)
+    rows = documents(3)
+    kept = suffixes.remove_repeated_bytes(spark.createDataFrame(rows, COLUMNS).repartition(3).checkpoint(), window=80)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, digest(bytes(r.kept_bytes))) for r in kept.collect()} == plain_bytes(rows, 80)
+
+
 def test_texts_that_repeat_themselves_match_plain_versions(spark):
     texts = ["y" * 500, "y" * 500, "ab" * 300, "cat dog " * 90, "z" * 81, "z" * 80 + "q", "dog cat " * 60 + "end", "no " * 21, "a b c " * 30 + "x " * 30, "w" * 300 + "v" * 300]
     rows = [(i, text) for i, text in enumerate(texts)]
