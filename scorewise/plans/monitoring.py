@@ -105,16 +105,17 @@ def model_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def out_of_fold_scores(stays: DataFrame, seeds: tuple[int, ...] = (1, 2, 3), k: int = 4, family: str = "logistic") -> DataFrame:
     """Scores of labelled stays from models fitted without their fold, once per seed."""
-    stays = checkpoint_reliably(stays)
-    folded = {seed: checkpoint_reliably(fitting_layout(checkpoint_reliably(
-        stratified_folds(stays, "encounter_id", "label", k, seed)))) for seed in seeds}
+    rows = checkpoint_reliably(stays)
+    for seed in seeds:
+        rows = stratified_folds(rows, "encounter_id", "label", k, seed).withColumnRenamed("fold", f"_fold{seed}")
+    rows = checkpoint_reliably(fitting_layout(checkpoint_reliably(rows)))     # one table with the folds of all seeds
 
     def score(seed: int, fold: int) -> DataFrame:
-        rows = folded[seed]
-        model = ml.family_pipeline(family, {}, weighted=True).fit(ml.with_balanced_weights(rows.where(F.col("fold") != fold)))
-        return ml.score_rows(model, rows.where(F.col("fold") == fold), ["encounter_id", "label", "fold"]).withColumn("seed", F.lit(seed))
+        own = F.col(f"_fold{seed}")
+        model = ml.family_pipeline(family, {}, weighted=True).fit(ml.with_balanced_weights(rows.where(own != fold)))
+        return ml.score_rows(model, rows.where(own == fold).withColumn("fold", own), ["encounter_id", "label", "fold"]).withColumn("seed", F.lit(seed))
 
-    scored = ml.in_parallel([lambda s=seed, f=fold: score(s, f) for seed in seeds for fold in range(k)])
+    scored = ml.in_parallel([lambda s=seed, f=fold: score(s, f) for seed in seeds for fold in range(k)], ml.fit_threads(rows.count()))
     return reduce(DataFrame.unionByName, scored).select("seed", "encounter_id", "label", "fold", "score")
 
 
