@@ -1,28 +1,3 @@
 """Operators that prepare text corpora for language-model training."""
 
-from __future__ import annotations
-
-import os
-import tempfile
-import zipfile
-
-from pyspark.sql import SparkSession
-
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package's modules to the session's Python workers, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped:
-        return
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = os.path.join(tempfile.mkdtemp(prefix="scorewise-modules-"), "scorewise_modules.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for folder, _, names in os.walk(package):
-            for name in names:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
-    context.addPyFile(archive)
-    _shipped.add(context.applicationId)
+from scorewise.session import ship_package as ship_package
